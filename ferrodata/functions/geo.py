@@ -42,20 +42,8 @@ def has_fix(lat: Column, lon: Column) -> Column:
     return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
 
 
-def _staged(df: DataFrame, steps: list[tuple[str, Column]]) -> DataFrame:
-    """Apply column steps one projection at a time.
-
-    Each step may refer to the previous ones by name. Keeping them in
-    separate projections stops Spark from inlining a reused expression into
-    every place that reads it, which would blow up the generated code.
-    """
-    for name, expr in steps:
-        df = df.withColumn(name, expr)
-    return df
-
-
-def _axis_steps(v: Column, span: float, nbits: int, out: str) -> list[tuple[str, Column]]:
-    """Steps giving the bisection index of `v` in [-span/2, span/2] (2**nbits cells).
+def _axis_index(v: Column, span: float, nbits: int) -> Column:
+    """Bisection index of `v` in [-span/2, span/2] cut into 2**nbits cells.
 
     A first guess by division is corrected against the exact cell borders
     k * span / 2**nbits (exactly representable), so values on or next to a
@@ -63,68 +51,38 @@ def _axis_steps(v: Column, span: float, nbits: int, out: str) -> list[tuple[str,
     """
     cells = float(2 ** nbits)
     half = 2 ** (nbits - 1)
-    guess, fixed = f"{out}_guess", f"{out}_fixed"
+    g = F.floor(v * F.lit(cells / span))
 
     def border(k: Column) -> Column:
         return k * F.lit(span) / F.lit(cells)
 
-    g = F.col(guess)
-    return [
-        (guess, F.floor(v * F.lit(cells / span))),
-        (fixed, F.when(border(g) > v, g - 1).when(border(g + 1) <= v, g + 1).otherwise(g)),
-        (out, F.least(F.greatest(F.col(fixed) + half, F.lit(0)), F.lit(int(cells) - 1)).cast("long")),
-    ]
+    k = F.when(border(g) > v, g - 1).when(border(g + 1) <= v, g + 1).otherwise(g)
+    return F.least(F.greatest(k + half, F.lit(0)), F.lit(int(cells) - 1))
 
 
-_SPREAD_MASKS = ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
-                 (2, 0x3333333333333333), (1, 0x5555555555555555))
-_COMPACT_MASKS = ((1, 0x3333333333333333), (2, 0x0F0F0F0F0F0F0F0F), (4, 0x00FF00FF00FF00FF),
-                  (8, 0x0000FFFF0000FFFF), (16, 0x00000000FFFFFFFF))
+def _bit_text(index: Column, nbits: int) -> Column:
+    return F.lpad(F.conv(index.cast("string"), 10, 2), nbits, "0")
 
 
-def _spread_steps(src: str, out: str) -> list[tuple[str, Column]]:
-    """Steps moving bit k of a 32-bit value to bit 2k (Morton interleaving)."""
-    steps, prev = [], src
-    for i, (shift, mask) in enumerate(_SPREAD_MASKS):
-        name = f"{out}_{i}" if i < len(_SPREAD_MASKS) - 1 else out
-        x = F.col(prev)
-        steps.append((name, x.bitwiseOR(F.shiftleft(x, shift)).bitwiseAND(F.lit(mask))))
-        prev = name
-    return steps
-
-
-def _compact_steps(src: Column, out: str) -> list[tuple[str, Column]]:
-    """Inverse of the spread: keep the even bits and pack them together."""
-    steps = [(f"{out}_m", src.bitwiseAND(F.lit(0x5555555555555555)))]
-    prev = f"{out}_m"
-    for i, (shift, mask) in enumerate(_COMPACT_MASKS):
-        name = f"{out}_{i}" if i < len(_COMPACT_MASKS) - 1 else out
-        x = F.col(prev)
-        steps.append((name, x.bitwiseOR(F.shiftright(x, shift)).bitwiseAND(F.lit(mask))))
-        prev = name
-    return steps
+def _geohash_bits(lat: Column, lon: Column, precision: int) -> Column:
+    """The 5p geohash bits as a '0'/'1' string: longitude and latitude
+    bits alternate, longitude first."""
+    if not 1 <= precision <= MAX_PRECISION:
+        raise ValueError(f"precision must be 1..{MAX_PRECISION}, got {precision}")
+    lon_bits, lat_bits = _bits(precision)
+    xs = F.split(_bit_text(_axis_index(lon, 360.0, lon_bits), lon_bits), "")
+    ys = F.split(_bit_text(_axis_index(lat, 180.0, lat_bits), lat_bits), "")
+    return F.array_join(F.zip_with(xs, ys, lambda a, b: F.concat_ws("", a, b)), "")
 
 
-def with_geohash_code(df: DataFrame, lat: str, lon: str, out: str,
-                      precision: int = CELL_PRECISION) -> DataFrame:
-    """Add `out`: the geohash of (lat, lon) as a long holding its 5p bits.
+def geohash_code(lat: Column, lon: Column, precision: int = CELL_PRECISION) -> Column:
+    """The geohash as a long holding its 5p bits; null unless the position is valid.
 
-    Null unless the position is valid. Codes of one precision sort like
-    their text and a coarser code is the finer one shifted right.
+    Codes of one precision sort like their text, and the code at a coarser
+    precision q is this code shifted right by 5 * (p - q).
     """
-    if not 1 <= precision <= MAX_PRECISION:
-        raise ValueError(f"precision must be 1..{MAX_PRECISION}, got {precision}")
-    lon_bits, lat_bits = _bits(precision)
-    t = f"_gh_{out}"
-    steps = (_axis_steps(F.col(lon), 360.0, lon_bits, f"{t}_x")
-             + _axis_steps(F.col(lat), 180.0, lat_bits, f"{t}_y")
-             + _spread_steps(f"{t}_x", f"{t}_sx") + _spread_steps(f"{t}_y", f"{t}_sy"))
-    sx, sy = F.col(f"{t}_sx"), F.col(f"{t}_sy")
-    code = (F.shiftleft(sx, 1).bitwiseOR(sy) if lon_bits == lat_bits
-            else sx.bitwiseOR(F.shiftleft(sy, 1)))
-    steps.append((out, F.when(valid_position(F.col(lat), F.col(lon)), code)))
-    staged = _staged(df, steps)
-    return staged.drop(*[name for name, _ in steps if name != out])
+    code = F.conv(_geohash_bits(lat, lon, precision), 2, 10).cast("long")
+    return F.when(valid_position(lat, lon), code)
 
 
 def code_to_geohash(code: Column, precision: int) -> Column:
@@ -133,52 +91,63 @@ def code_to_geohash(code: Column, precision: int) -> Column:
     return F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET)
 
 
+def geohash(lat: Column, lon: Column, precision: int = MAX_PRECISION) -> Column:
+    """Geohash text of a position; null when the position is not valid."""
+    digits = F.lpad(F.conv(_geohash_bits(lat, lon, precision), 2, 32), precision, "0")
+    return F.when(valid_position(lat, lon), F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET))
+
+
+def with_geohash_code(df: DataFrame, lat: str, lon: str, out: str,
+                      precision: int = CELL_PRECISION) -> DataFrame:
+    """Add `out`: geohash_code of the two named columns."""
+    return df.withColumn(out, geohash_code(F.col(lat), F.col(lon), precision))
+
+
 def with_geohash(df: DataFrame, lat: str, lon: str, out: str,
                  precision: int = MAX_PRECISION) -> DataFrame:
-    """Add `out`: the geohash text of (lat, lon); null for an invalid position."""
-    tmp = f"_ghc_{out}"
-    df = with_geohash_code(df, lat, lon, tmp, precision)
-    return df.withColumn(out, code_to_geohash(F.col(tmp), precision)).drop(tmp)
+    """Add `out`: the geohash text of the two named columns."""
+    return df.withColumn(out, geohash(F.col(lat), F.col(lon), precision))
+
+
+def geohash_is_valid(hash_text: Column) -> Column:
+    """1 to 12 characters, all from the geohash alphabet."""
+    return F.coalesce(hash_text.rlike(r"^[0-9b-hjkmnp-z]{1,12}$"), F.lit(False))
 
 
 def geohash_to_code(hash_text: Column) -> Column:
     """Parse geohash text into its long value; null when the text is invalid."""
-    ok = hash_text.rlike(r"^[0-9b-hjkmnp-z]{1,12}$")
     digits = F.translate(hash_text, GEOHASH_ALPHABET, _CONV_DIGITS)
-    return F.when(ok, F.conv(digits, 32, 10).cast("long"))
+    return F.when(geohash_is_valid(hash_text), F.conv(digits, 32, 10).cast("long"))
 
 
-def with_cell_box(df: DataFrame, hash_col: str) -> DataFrame:
-    """Add center_lat, center_lon, lat_err, lon_err of the geohash in `hash_col`.
+def geohash_cell_box(hash_text: Column) -> Column:
+    """Struct of center_lat, center_lon, lat_err, lon_err for a geohash cell.
 
     The centre is the exact midpoint of the cell's latitude and longitude
     intervals and the errors are their half widths. Invalid text (empty,
-    longer than 12, or a character outside the alphabet) gives nulls.
+    longer than 12, or a character outside the alphabet) gives null.
     """
-    t = "_box"
-    code, total = F.col(f"{t}_code"), F.col(f"{t}_bits")
-    even = (total % 2) == 0
-    steps = [
-        (f"{t}_code", geohash_to_code(F.col(hash_col))),
-        (f"{t}_bits", F.length(F.col(hash_col)) * 5),
-    ]
-    # Longitude bits sit on the odd positions (from the right) when the bit
-    # count is even and on the even positions when it is odd.
-    steps += _compact_steps(F.when(even, F.shiftright(code, 1)).otherwise(code), f"{t}_x")
-    steps += _compact_steps(F.when(even, code).otherwise(F.shiftright(code, 1)), f"{t}_y")
-    lon_w = F.lit(360.0) / F.pow(F.lit(2.0), F.floor((total + 1) / 2))
-    lat_w = F.lit(180.0) / F.pow(F.lit(2.0), F.floor(total / 2))
-    steps += [(f"{t}_lonw", lon_w), (f"{t}_latw", lat_w)]
-    lw, aw = F.col(f"{t}_lonw"), F.col(f"{t}_latw")
-    ok = code.isNotNull()
-    steps += [
-        ("center_lat", F.when(ok, F.col(f"{t}_y") * aw - F.lit(90.0) + aw / 2)),
-        ("center_lon", F.when(ok, F.col(f"{t}_x") * lw - F.lit(180.0) + lw / 2)),
-        ("lat_err", F.when(ok, aw / 2)),
-        ("lon_err", F.when(ok, lw / 2)),
-    ]
-    keep = {"center_lat", "center_lon", "lat_err", "lon_err"}
-    return _staged(df, steps).drop(*[n for n, _ in steps if n not in keep])
+    n_bits = F.length(hash_text) * 5
+    digits = F.translate(hash_text, GEOHASH_ALPHABET, _CONV_DIGITS)
+    chars = F.split(F.lpad(F.conv(digits, 32, 2), n_bits, "0"), "")
+    xi = F.conv(F.array_join(F.filter(chars, lambda c, i: i % 2 == 0), ""), 2, 10).cast("double")
+    yi = F.conv(F.array_join(F.filter(chars, lambda c, i: i % 2 == 1), ""), 2, 10).cast("double")
+    lon_w = F.lit(360.0) / F.pow(F.lit(2.0), F.floor((n_bits + 1) / 2))
+    lat_w = F.lit(180.0) / F.pow(F.lit(2.0), F.floor(n_bits / 2))
+    box = F.struct(
+        (yi * lat_w - F.lit(90.0) + lat_w / 2).alias("center_lat"),
+        (xi * lon_w - F.lit(180.0) + lon_w / 2).alias("center_lon"),
+        (lat_w / 2).alias("lat_err"),
+        (lon_w / 2).alias("lon_err"),
+    )
+    return F.when(geohash_is_valid(hash_text), box)
+
+
+def with_cell_box(df: DataFrame, hash_col: str) -> DataFrame:
+    """Add center_lat, center_lon, lat_err, lon_err of the geohash in `hash_col`."""
+    df = df.withColumn("_box", geohash_cell_box(F.col(hash_col)))
+    return df.select("*", *[F.col(f"_box.{c}").alias(c)
+                            for c in ("center_lat", "center_lon", "lat_err", "lon_err")]).drop("_box")
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

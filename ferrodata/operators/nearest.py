@@ -171,7 +171,9 @@ def true_nearest(readings: DataFrame, survey: DataFrame) -> DataFrame:
     positions = (open_rows.groupBy(F.col("gps_lat").alias("plat"), F.col("gps_lon").alias("plon"))
                  .agg(F.min("distance_km").alias("ub_in")))
     found = nearest_points(positions, points)
-    found = maybe_broadcast(found).select(
+    # The join back is left to adaptive execution: it broadcasts a small
+    # result at run time and splits hot positions if it must shuffle.
+    found = found.select(
         F.col("plat").alias("gps_lat"), F.col("plon").alias("gps_lon"),
         F.col("point_number").alias("n_point"), F.col("track_name").alias("n_track"),
         F.col("distance_km").alias("n_dist"))

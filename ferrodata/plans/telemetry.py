@@ -80,7 +80,7 @@ def measure_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           F.col("p_lat"), F.col("p_lon")).alias("distance_km"))
 
 
-def filter_geohash_prefix(spark: SparkSession, tables_dir: str, prefix: str = "qsm",
+def filter_geohash_prefix(spark: SparkSession, tables_dir: str, prefix: str = "qeux",
                           out_dir: str | None = None) -> DataFrame:
     """Stored survey lookup rows whose geo_code starts with `prefix`."""
     lookup = geocode_table(spark, tables_dir, out_dir=out_dir)
@@ -88,8 +88,8 @@ def filter_geohash_prefix(spark: SparkSession, tables_dir: str, prefix: str = "q
         "number", "lat", "lon", "track_name", "geo_code")
 
 
-def rank_nearby_points(spark: SparkSession, tables_dir: str, lat: float = -22.5295,
-                       lon: float = 118.9079, k: int = 20) -> DataFrame:
+def rank_nearby_points(spark: SparkSession, tables_dir: str, lat: float = -22.52958422,
+                       lon: float = 118.90767694, k: int = 20) -> DataFrame:
     """Up to k survey points of the probe's cell, nearest first."""
     points = matching.usable_points(_survey(spark, tables_dir))
     return matching.rank_nearby_points(points, lat, lon, k)
