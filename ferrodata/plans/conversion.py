@@ -149,3 +149,7 @@ def wiki_text_extract(spark: SparkSession, dump_path: str, out_dir: str) -> Data
     sinks.write_text_files(pages.select("page_id", "revision_id", "text"), out_dir,
                            ["page_id", "revision_id"], text_col="text")
     return pages.select("page_id", "title", "text")
+
+
+# Reference SQL (DuckDB) over the tables registered as views by name.
+RIDES_ON_TRACK_18_SQL = "SELECT * FROM ride_records WHERE track = 18"

@@ -198,3 +198,134 @@ def filter_unmatched(spark: SparkSession, tables_dir: str, store_dir: str | None
     store = store_dir or work_path(spark, "document_store")
     stored = write_and_read(match_track(spark, tables_dir), store)
     return unmatched_records(stored).select("file_name", "row_no", "match_status")
+
+
+# Reference SQL (DuckDB) over the tables registered as views by name. The
+# geohash-8 cell is computed the same way: longitude and latitude indexes of
+# 20 bits each (exact border correction), interleaved longitude first.
+_USABLE_POINTS_SQL = """
+    SELECT DISTINCT number, lat, lon, track_km, track_code, track_name, sub_track_code, sub_track_name
+    FROM track_points
+    WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+      AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"""
+
+
+def _axis_sql(v: str, span: int) -> str:
+    g = f"floor({v} * 1048576 / {span})"
+    return (f"least(greatest(CASE WHEN {g} * {span} / 1048576 > {v} THEN {g} - 1 "
+            f"WHEN ({g} + 1) * {span} / 1048576 <= {v} THEN {g} + 1 ELSE {g} END + 524288, 0), 1048575)::BIGINT")
+
+
+_CELL_CODE_SQL = ("list_sum([(((xi >> (19 - i)) & 1) << (39 - 2 * i)) | (((yi >> (19 - i)) & 1) << (38 - 2 * i)) "
+                  "FOR i IN range(20)])::BIGINT")
+_CELL_TEXT_SQL = ("array_to_string([substr('0123456789bcdefghjkmnpqrstuvwxyz', "
+                  "((cell_code >> (35 - 5 * j)) & 31)::INTEGER + 1, 1) FOR j IN range(8)], '')")
+_HAVERSINE_SQL = ("6371.0 * 2 * atan2(sqrt(pow(sin(radians(p.lat - r.gps_lat) / 2), 2) + cos(radians(r.gps_lat)) "
+                  "* cos(radians(p.lat)) * pow(sin(radians(p.lon - r.gps_lon) / 2), 2)), sqrt(1 - (pow(sin(radians("
+                  "p.lat - r.gps_lat) / 2), 2) + cos(radians(r.gps_lat)) * cos(radians(p.lat)) * pow(sin(radians("
+                  "p.lon - r.gps_lon) / 2), 2))))")
+
+READINGS_ON_TRACK_SQL = f"""
+WITH pts AS ({_USABLE_POINTS_SQL}),
+pxy AS (SELECT *, {_axis_sql('lon', 360)} AS xi, {_axis_sql('lat', 180)} AS yi FROM pts),
+pcell AS (SELECT *, {_CELL_CODE_SQL} AS cell_code FROM pxy),
+r0 AS (SELECT row_number() OVER () AS rid, file_name, row_no, gps_lat, gps_lon,
+              gps_lat IS NOT NULL AND gps_lon IS NOT NULL AND NOT isnan(gps_lat) AND NOT isnan(gps_lon) AS fix,
+              gps_lat IS NOT NULL AND gps_lon IS NOT NULL AND NOT isnan(gps_lat) AND NOT isnan(gps_lon)
+                AND gps_lat BETWEEN -90 AND 90 AND gps_lon BETWEEN -180 AND 180 AS ok
+       FROM logger_readings),
+rxy AS (SELECT *, CASE WHEN ok THEN {_axis_sql('gps_lon', 360)} END AS xi,
+                  CASE WHEN ok THEN {_axis_sql('gps_lat', 180)} END AS yi FROM r0),
+r AS (SELECT *, CASE WHEN ok THEN {_CELL_CODE_SQL} END AS cell_code FROM rxy),
+best AS (SELECT r.rid, arg_min(p.number, ({_HAVERSINE_SQL}, p.number)) AS point_number,
+                min({_HAVERSINE_SQL}) AS distance_km
+         FROM r JOIN pcell p ON r.cell_code = p.cell_code GROUP BY r.rid)
+SELECT r.file_name, r.row_no, r.gps_lat, r.gps_lon,
+       CASE WHEN r.ok THEN {_CELL_TEXT_SQL.replace('cell_code', 'r.cell_code')} END AS cell,
+       CASE WHEN NOT r.fix THEN 'no_fix' WHEN NOT r.ok THEN 'invalid'
+            WHEN b.point_number IS NULL THEN 'no_cell' ELSE 'matched' END AS match_status,
+       b.point_number, p.track_km, p.track_name, b.distance_km
+FROM r LEFT JOIN best b ON r.rid = b.rid
+LEFT JOIN (SELECT DISTINCT number, track_km, track_name FROM pts) p ON p.number = b.point_number
+"""
+
+CELL_INDEX_SQL = f"""
+WITH pts AS ({_USABLE_POINTS_SQL}),
+pxy AS (SELECT *, {_axis_sql('lon', 360)} AS xi, {_axis_sql('lat', 180)} AS yi FROM pts),
+pcell AS (SELECT *, {_CELL_CODE_SQL} AS cell_code FROM pxy)
+SELECT {_CELL_TEXT_SQL} AS cell, count(*) AS n_points, list_sort(list(number)) AS points
+FROM pcell GROUP BY cell_code
+"""
+
+NEAREST_POINT_OVERALL_SQL = f"""
+WITH p AS ({_USABLE_POINTS_SQL}),
+r AS (SELECT file_name, row_no, gps_lat, gps_lon FROM logger_readings
+      WHERE gps_lat IS NOT NULL AND gps_lon IS NOT NULL AND NOT isnan(gps_lat) AND NOT isnan(gps_lon)
+        AND gps_lat BETWEEN -90 AND 90 AND gps_lon BETWEEN -180 AND 180),
+pos AS (SELECT DISTINCT gps_lat, gps_lon FROM r),
+best AS (SELECT r.gps_lat, r.gps_lon, arg_min(p.number, ({_HAVERSINE_SQL}, p.number)) AS point_number,
+                min({_HAVERSINE_SQL}) AS distance_km
+         FROM pos r, p GROUP BY r.gps_lat, r.gps_lon)
+SELECT r.file_name, r.row_no, b.point_number, t.track_name, b.distance_km
+FROM r JOIN best b USING (gps_lat, gps_lon)
+JOIN (SELECT DISTINCT number, track_name FROM p) t ON t.number = b.point_number
+"""
+
+_CLOCK_SQL = """
+WITH c AS (
+  SELECT split_part(file_name, '_', 1) || '_' || split_part(file_name, '_', 2) || '_' || split_part(file_name, '_', 3) AS run,
+         somat_time, arg_min(struct_pack(utc_month, utc_day, utc_hour, utc_minute, utc_second), row_no) AS p
+  FROM clock_log WHERE NOT isnan(somat_time) GROUP BY ALL),
+r AS (SELECT file_name, row_no, somat_time,
+             split_part(file_name, '_', 1) || '_' || split_part(file_name, '_', 2) || '_' || split_part(file_name, '_', 3) AS run
+      FROM logger_readings)"""
+
+READINGS_WITH_CLOCK_PARTS_SQL = _CLOCK_SQL + """
+SELECT r.file_name, r.row_no, r.run, r.somat_time, c.p.utc_month AS utc_month, c.p.utc_day AS utc_day,
+       c.p.utc_hour AS utc_hour, c.p.utc_minute AS utc_minute, c.p.utc_second AS utc_second
+FROM r LEFT JOIN c ON r.run = c.run AND r.somat_time = c.somat_time
+"""
+
+READINGS_WITH_UTC_LABEL_SQL = _CLOCK_SQL + """
+SELECT r.file_name, r.row_no, r.run, r.somat_time,
+       round_even(c.p.utc_month, 0)::BIGINT || '-' || round_even(c.p.utc_day, 0)::BIGINT || ' ' ||
+       round_even(c.p.utc_hour, 0)::BIGINT || ':' || round_even(c.p.utc_minute, 0)::BIGINT || ':' ||
+       round_even(c.p.utc_second, 0)::BIGINT AS utc_time
+FROM r LEFT JOIN c ON r.run = c.run AND r.somat_time = c.somat_time
+"""
+
+RUNS_WITH_CLOCK_LOG_SQL = """
+WITH c AS (SELECT split_part(file_name, '_', 1) || '_' || split_part(file_name, '_', 2) || '_' || split_part(file_name, '_', 3) AS run,
+                  min(file_name) AS clock_file FROM clock_log GROUP BY 1)
+SELECT l.file_name, l.row_no, c.run, c.clock_file
+FROM logger_readings l JOIN c
+  ON split_part(l.file_name, '_', 1) || '_' || split_part(l.file_name, '_', 2) || '_' || split_part(l.file_name, '_', 3) = c.run
+"""
+
+SURVEY_ROW_PROBLEMS_SQL = """
+WITH bad AS (
+  SELECT number, CASE WHEN lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) THEN 'no_position'
+                      WHEN NOT (lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) THEN 'out_of_range' END AS reason
+  FROM track_points),
+groups AS (
+  SELECT number, count(*) AS n FROM track_points
+  WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+    AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+  GROUP BY number, lat, lon, track_km, track_code, track_name, sub_track_code, sub_track_name)
+SELECT number, reason FROM bad WHERE reason IS NOT NULL
+UNION ALL
+SELECT number, 'repeated' FROM groups, range(n - 1)
+"""
+
+READINGS_ON_EXACT_SURVEY_POINT_SQL = """
+WITH p AS (SELECT lat, lon, arg_min(struct_pack(number, track_km, track_name), number) AS s
+           FROM track_points WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+           GROUP BY lat, lon)
+SELECT r.file_name, r.row_no, p.s.number AS number, p.s.track_km AS track_km, p.s.track_name AS track_name
+FROM logger_readings r LEFT JOIN p ON r.gps_lat = p.lat AND r.gps_lon = p.lon
+  AND NOT isnan(r.gps_lat) AND NOT isnan(r.gps_lon)
+"""
+
+FIRST_READINGS_SQL = """
+SELECT file_name, row_no, somat_time, gps_lat, gps_lon FROM logger_readings ORDER BY file_name, row_no LIMIT 50000
+"""

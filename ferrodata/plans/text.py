@@ -157,3 +157,68 @@ def line_search_job(spark: SparkSession, pattern: str, a: str, b: str) -> DataFr
     """Count lines holding a, lines holding b, and distinct lines holding both,
     over every text file matching a path pattern."""
     return search.line_counts(files.scan_text_lines(spark, pattern), a, b)
+
+
+# Reference SQL (DuckDB) over the tables registered as views by name.
+_DOCS_SQL = """
+WITH toks AS (
+  SELECT path, regexp_replace(path, '^.*/', '') AS doc_id, unnest(regexp_split_to_array(text, '[ \\n]')) AS token
+  FROM text_files)"""
+
+TOKEN_OCCURRENCES_SQL = _DOCS_SQL + """
+SELECT path, doc_id, token FROM toks WHERE token <> ''
+"""
+
+TERM_DOCUMENT_PAIRS_SQL = _DOCS_SQL + """
+SELECT DISTINCT token AS term, doc_id FROM toks WHERE token <> ''
+"""
+
+TERM_DOCUMENT_LISTS_SQL = _DOCS_SQL + """
+SELECT term, count(*) AS n_docs, list_sort(list(doc_id)) AS docs
+FROM (SELECT DISTINCT token AS term, doc_id FROM toks WHERE token <> '') GROUP BY term
+"""
+
+NUMBERED_TERM_DOCUMENTS_SQL = _DOCS_SQL + """
+SELECT term, doc_id, row_number() OVER (PARTITION BY term ORDER BY doc_id) - 1 AS c
+FROM (SELECT DISTINCT token AS term, doc_id FROM toks WHERE token <> '')
+"""
+
+TOKENS_DESCENDING_SQL = _DOCS_SQL + """
+SELECT row_number() OVER (ORDER BY token DESC) AS rank, token FROM toks WHERE token <> ''
+"""
+
+_LINES_SQL = """
+WITH f AS (SELECT path, CASE WHEN text = '' THEN [] ELSE string_split(regexp_replace(text, '\\n$', ''), chr(10)) END AS arr
+           FROM text_files),
+lines AS (SELECT path, i - 1 AS line_no, arr[i] AS value FROM f, range(1, len(arr) + 1) t(i))"""
+
+LINES_WITH_FROM_SQL = _LINES_SQL + """
+SELECT path, line_no, value FROM lines WHERE contains(value, 'from')
+"""
+
+DISTINCT_LINES_WITH_FROM_AND_WITH_SQL = _LINES_SQL + """
+SELECT DISTINCT value FROM lines WHERE contains(value, 'from') AND contains(value, 'with')
+"""
+
+LINE_AND_TOKEN_COUNTS_SQL = _LINES_SQL + """
+SELECT (SELECT count(*) FROM lines WHERE contains(value, 'from')) AS n_lines,
+       (SELECT count(*) FROM (SELECT unnest(regexp_split_to_array(text, '[ \\n]')) AS t FROM text_files) WHERE t <> '')
+         AS n_tokens
+"""
+
+DOCUMENTS_WITH_FROM_SQL = TERM_DOCUMENT_PAIRS_SQL.replace(
+    "SELECT DISTINCT token AS term, doc_id FROM toks WHERE token <> ''",
+    "SELECT DISTINCT doc_id FROM toks WHERE token = 'from'")
+
+DOCUMENTS_WITH_FROM_AND_WITH_SQL = _DOCS_SQL + """
+SELECT doc_id FROM toks WHERE token = 'from'
+INTERSECT
+SELECT doc_id FROM toks WHERE token = 'with'
+"""
+
+DOCUMENTS_MATCHING_EXAMPLE_FORMULA_SQL = _DOCS_SQL + """
+, present AS (SELECT doc_id, list(DISTINCT token) AS t FROM toks WHERE token <> '' GROUP BY doc_id)
+SELECT doc_id FROM present
+WHERE (list_contains(t, 'from') OR list_contains(t, 'con') OR list_contains(t, 'Le'))
+  AND NOT (list_contains(t, 'with') AND list_contains(t, 'this'))
+"""
