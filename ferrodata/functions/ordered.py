@@ -11,6 +11,9 @@ the job up. Instead we:
 3. add, per slice, the totals of the same group's earlier slices. The slice
    totals are one row per (partition, group), a small table.
 
+The slice assignment is checkpointed once, so the two reads of it agree
+even after a lost executor forces a recomputation.
+
 The result equals the window over the whole group.
 """
 
@@ -19,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferrodata.session import maybe_broadcast
+from ferrodata.session import maybe_broadcast, shared_dir
 
 
 def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
@@ -37,7 +40,12 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
     base = df
     for name, expr in values.items():
         base = base.withColumn(tmp[name], expr.cast("long"))
-    ranged = base.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    # The slice a row lands in depends on sampled range borders, and sampling
+    # can differ between evaluations when the input order does. A reliable
+    # checkpoint (in the shared checkpoint folder) fixes the slices once, so
+    # the totals and the positions below come from the same assignment.
+    shared_dir(spark)
+    ranged = base.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
     local_w = (Window.partitionBy("_slice", *group_cols).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged

@@ -153,3 +153,18 @@ def wiki_text_extract(spark: SparkSession, dump_path: str, out_dir: str) -> Data
 
 # Reference SQL (DuckDB) over the tables registered as views by name.
 RIDES_ON_TRACK_18_SQL = "SELECT * FROM ride_records WHERE track = 18"
+
+
+def records_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logger row as one JSON object of its columns (strings trimmed)."""
+    return records.records_to_json(table(spark, tables_dir, "logger_readings"), ["file_name", "row_no"])
+
+
+def extract_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor line's position from whichever field shape it uses, with a status."""
+    return records.extract_position(table(spark, tables_dir, "sensor_messages"))
+
+
+def infer_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged schema of the sensor feed: one row per field path."""
+    return records.infer_json_schema(table(spark, tables_dir, "sensor_messages").select("value"))

@@ -98,6 +98,19 @@ def scan_rides(spark: SparkSession, path: str) -> DataFrame:
     return df.select("file_name", *[f.name for f in RIDE_SCHEMA.fields])
 
 
+# Logger CSV layout: a line counter, then the logger channels in file order.
+LOGGER_SCHEMA = T.StructType(
+    [T.StructField("row_no", T.LongType()), T.StructField("i_segment", T.LongType())]
+    + [T.StructField(n, T.DoubleType()) for n in (
+        "recorded_track_km", "somat_time", "kmh", "car_orient", "eorl", "min_snd", "max_snd", "rock", "bounce",
+        "min_cfa", "max_cfa", "acc_r3", "acc_r4")]
+    + [T.StructField("recorded_track_name", T.StringType()), T.StructField("direction", T.StringType())]
+    + [T.StructField(n, T.DoubleType()) for n in (
+        "min_cfb", "max_cfb", "latacc", "max_bounce", "pipe_a", "pipe_b", "gps_lat", "gps_lon")])
+
+# Clock-log CSV layout: fifteen text columns read by position.
+CLOCK_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(15)])
+
 SURVEY_SCHEMA = T.StructType([
     T.StructField("number", T.LongType()), T.StructField("lat", T.DoubleType()),
     T.StructField("lon", T.DoubleType()), T.StructField("track_km", T.DoubleType()),
