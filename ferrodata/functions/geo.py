@@ -12,6 +12,8 @@ alphabet below.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,29 +62,47 @@ def _axis_index(v: Column, span: float, nbits: int) -> Column:
     return F.least(F.greatest(k + half, F.lit(0)), F.lit(int(cells) - 1))
 
 
-def _bit_text(index: Column, nbits: int) -> Column:
-    return F.lpad(F.conv(index.cast("string"), 10, 2), nbits, "0")
+def _interleave(xi: Column, yi: Column, lon_bits: int, lat_bits: int) -> Column:
+    """Interleave two axis indexes into one long, longitude bit first.
 
+    Written as an OR of single shifted bits: each index appears once per
+    bit, and Spark's subexpression elimination computes it once per row.
+    """
+    total = lon_bits + lat_bits
+    lon_off, lat_off = (1, 0) if total % 2 == 0 else (0, 1)
+    terms = [F.shiftleft(F.shiftright(xi, i).bitwiseAND(F.lit(1)), 2 * i + lon_off) for i in range(lon_bits)]
+    terms += [F.shiftleft(F.shiftright(yi, j).bitwiseAND(F.lit(1)), 2 * j + lat_off) for j in range(lat_bits)]
+    return functools.reduce(lambda a, b: a.bitwiseOR(b), terms)
 
-def _geohash_bits(lat: Column, lon: Column, precision: int) -> Column:
-    """The 5p geohash bits as a '0'/'1' string: longitude and latitude
-    bits alternate, longitude first."""
-    if not 1 <= precision <= MAX_PRECISION:
-        raise ValueError(f"precision must be 1..{MAX_PRECISION}, got {precision}")
+
+def _deinterleave(code: Column, precision: int) -> tuple[Column, Column]:
+    """Split a geohash long of `precision` characters into (lon index, lat index)."""
     lon_bits, lat_bits = _bits(precision)
-    xs = F.split(_bit_text(_axis_index(lon, 360.0, lon_bits), lon_bits), "")
-    ys = F.split(_bit_text(_axis_index(lat, 180.0, lat_bits), lat_bits), "")
-    return F.array_join(F.zip_with(xs, ys, lambda a, b: F.concat_ws("", a, b)), "")
+    total = lon_bits + lat_bits
+    lon_off, lat_off = (1, 0) if total % 2 == 0 else (0, 1)
+    xs = [F.shiftleft(F.shiftright(code, 2 * i + lon_off).bitwiseAND(F.lit(1)), i) for i in range(lon_bits)]
+    ys = [F.shiftleft(F.shiftright(code, 2 * j + lat_off).bitwiseAND(F.lit(1)), j) for j in range(lat_bits)]
+    return (functools.reduce(lambda a, b: a.bitwiseOR(b), xs),
+            functools.reduce(lambda a, b: a.bitwiseOR(b), ys))
 
 
-def geohash_code(lat: Column, lon: Column, precision: int = CELL_PRECISION) -> Column:
-    """The geohash as a long holding its 5p bits; null unless the position is valid.
+def with_geohash_code(df: DataFrame, lat: str, lon: str, out: str,
+                      precision: int = CELL_PRECISION) -> DataFrame:
+    """Add `out`: the geohash of (lat, lon) as a long holding its 5p bits.
 
-    Codes of one precision sort like their text, and the code at a coarser
-    precision q is this code shifted right by 5 * (p - q).
+    Null unless the position is valid. Codes of one precision sort like
+    their text, and the code at a coarser precision q is this code shifted
+    right by 5 * (p - q). The two axis indexes are projected first, so the
+    bit interleave reads plain columns and stays small in generated code.
     """
-    code = F.conv(_geohash_bits(lat, lon, precision), 2, 10).cast("long")
-    return F.when(valid_position(lat, lon), code)
+    if not 1 <= precision <= MAX_PRECISION:
+        raise ValueError(f"precision must be 1..{MAX_PRECISION}, got {precision}")
+    lon_bits, lat_bits = _bits(precision)
+    x, y = f"_{out}_x", f"_{out}_y"
+    staged = (df.withColumn(x, _axis_index(F.col(lon), 360.0, lon_bits).cast("long"))
+              .withColumn(y, _axis_index(F.col(lat), 180.0, lat_bits).cast("long")))
+    code = _interleave(F.col(x), F.col(y), lon_bits, lat_bits)
+    return staged.withColumn(out, F.when(valid_position(F.col(lat), F.col(lon)), code)).drop(x, y)
 
 
 def code_to_geohash(code: Column, precision: int) -> Column:
@@ -91,22 +111,12 @@ def code_to_geohash(code: Column, precision: int) -> Column:
     return F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET)
 
 
-def geohash(lat: Column, lon: Column, precision: int = MAX_PRECISION) -> Column:
-    """Geohash text of a position; null when the position is not valid."""
-    digits = F.lpad(F.conv(_geohash_bits(lat, lon, precision), 2, 32), precision, "0")
-    return F.when(valid_position(lat, lon), F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET))
-
-
-def with_geohash_code(df: DataFrame, lat: str, lon: str, out: str,
-                      precision: int = CELL_PRECISION) -> DataFrame:
-    """Add `out`: geohash_code of the two named columns."""
-    return df.withColumn(out, geohash_code(F.col(lat), F.col(lon), precision))
-
-
 def with_geohash(df: DataFrame, lat: str, lon: str, out: str,
                  precision: int = MAX_PRECISION) -> DataFrame:
-    """Add `out`: the geohash text of the two named columns."""
-    return df.withColumn(out, geohash(F.col(lat), F.col(lon), precision))
+    """Add `out`: the geohash text of (lat, lon); null for an invalid position."""
+    tmp = f"_{out}_code"
+    df = with_geohash_code(df, lat, lon, tmp, precision)
+    return df.withColumn(out, code_to_geohash(F.col(tmp), precision)).drop(tmp)
 
 
 def geohash_is_valid(hash_text: Column) -> Column:
@@ -120,34 +130,36 @@ def geohash_to_code(hash_text: Column) -> Column:
     return F.when(geohash_is_valid(hash_text), F.conv(digits, 32, 10).cast("long"))
 
 
-def geohash_cell_box(hash_text: Column) -> Column:
-    """Struct of center_lat, center_lon, lat_err, lon_err for a geohash cell.
-
-    The centre is the exact midpoint of the cell's latitude and longitude
-    intervals and the errors are their half widths. Invalid text (empty,
-    longer than 12, or a character outside the alphabet) gives null.
-    """
-    n_bits = F.length(hash_text) * 5
-    digits = F.translate(hash_text, GEOHASH_ALPHABET, _CONV_DIGITS)
-    chars = F.split(F.lpad(F.conv(digits, 32, 2), n_bits, "0"), "")
-    xi = F.conv(F.array_join(F.filter(chars, lambda c, i: i % 2 == 0), ""), 2, 10).cast("double")
-    yi = F.conv(F.array_join(F.filter(chars, lambda c, i: i % 2 == 1), ""), 2, 10).cast("double")
-    lon_w = F.lit(360.0) / F.pow(F.lit(2.0), F.floor((n_bits + 1) / 2))
-    lat_w = F.lit(180.0) / F.pow(F.lit(2.0), F.floor(n_bits / 2))
+def code_cell_box(code: Column, precision: int) -> Column:
+    """Struct of center_lat, center_lon, lat_err, lon_err for a geohash long."""
+    lon_bits, lat_bits = _bits(precision)
+    xi, yi = _deinterleave(code, precision)
+    lon_w = 360.0 / 2 ** lon_bits
+    lat_w = 180.0 / 2 ** lat_bits
     box = F.struct(
-        (yi * lat_w - F.lit(90.0) + lat_w / 2).alias("center_lat"),
-        (xi * lon_w - F.lit(180.0) + lon_w / 2).alias("center_lon"),
-        (lat_w / 2).alias("lat_err"),
-        (lon_w / 2).alias("lon_err"),
+        (yi * F.lit(lat_w) - F.lit(90.0) + F.lit(lat_w / 2)).alias("center_lat"),
+        (xi * F.lit(lon_w) - F.lit(180.0) + F.lit(lon_w / 2)).alias("center_lon"),
+        F.lit(lat_w / 2).alias("lat_err"),
+        F.lit(lon_w / 2).alias("lon_err"),
     )
-    return F.when(geohash_is_valid(hash_text), box)
+    return F.when(code.isNotNull(), box)
+
 
+def with_cell_box(df: DataFrame, hash_col: str, precision: int) -> DataFrame:
+    """Add center_lat, center_lon, lat_err, lon_err of the geohash text in
+    `hash_col`, which should have `precision` characters.
 
-def with_cell_box(df: DataFrame, hash_col: str) -> DataFrame:
-    """Add center_lat, center_lon, lat_err, lon_err of the geohash in `hash_col`."""
-    df = df.withColumn("_box", geohash_cell_box(F.col(hash_col)))
-    return df.select("*", *[F.col(f"_box.{c}").alias(c)
-                            for c in ("center_lat", "center_lon", "lat_err", "lon_err")]).drop("_box")
+    The centre is the exact midpoint of the cell's latitude and longitude
+    intervals and the errors are their half widths. Invalid text (empty,
+    longer than 12, another length, or a character outside the alphabet)
+    gives nulls.
+    """
+    text = F.col(hash_col)
+    ok = geohash_is_valid(text) & (F.length(text) == precision)
+    staged = df.withColumn("_box_code", F.when(ok, geohash_to_code(text)))
+    staged = staged.withColumn("_box", code_cell_box(F.col("_box_code"), precision))
+    cols = [F.col(f"_box.{c}").alias(c) for c in ("center_lat", "center_lon", "lat_err", "lon_err")]
+    return staged.select("*", *cols).drop("_box", "_box_code")
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

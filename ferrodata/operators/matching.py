@@ -139,7 +139,7 @@ def invalid_survey_rows(survey: DataFrame) -> DataFrame:
 def locate_cells(points: DataFrame, precision: int = geo.CELL_PRECISION) -> DataFrame:
     """Distinct cells of the usable points, with centre and half sizes."""
     cells = geo.with_geohash(points, "lat", "lon", "cell", precision).select("cell").distinct()
-    return geo.with_cell_box(cells, "cell").select("cell", "center_lat", "center_lon",
+    return geo.with_cell_box(cells, "cell", precision).select("cell", "center_lat", "center_lon",
                                                    "lat_err", "lon_err")
 
 

@@ -4,8 +4,10 @@ The in-cell match ignores closer points in neighbouring cells. To find the
 true nearest point without pairing every reading with every point, we
 search a geohash hierarchy (branch and bound):
 
-1. A matched reading is settled at once when its in-cell distance is below
-   a lower bound on the distance to anything outside its own cell.
+1. A neighbourhood index lists, for each cell, the points of the 3x3 block
+   around it. One broadcast equi-join gives every reading the nearest point
+   of its block; the reading is settled when that distance is below a lower
+   bound on the distance to anything outside the block.
 2. The rest are reduced to distinct positions (a position repeated by a
    third of all readings is then one row). Each position starts with the
    occupied level-1 cells and descends through coarser-to-finer levels. At
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ferrodata.functions import geo
 from ferrodata.operators import matching
-from ferrodata.session import maybe_broadcast
+from ferrodata.session import BROADCAST_MAX_ROWS, fits_broadcast, work_path, write_and_read
 
 # Coarse-to-fine geohash levels visited by the search; the last is the cell level.
 SEARCH_LEVELS = (1, 3, 5, 7, geo.CELL_PRECISION)
@@ -75,13 +77,13 @@ def _outside_cell_bound(lat: Column, lon: Column, lat_lo: Column, lat_hi: Column
 
 def _with_box(df: DataFrame, code_col: str, level: int) -> DataFrame:
     """Add lat_lo, lat_hi, lon_lo, lon_hi of the geohash cell in code_col."""
-    df = df.withColumn("_gh", geo.code_to_geohash(F.col(code_col), level))
-    df = geo.with_cell_box(df, "_gh")
+    df = df.withColumn("_box", geo.code_cell_box(F.col(code_col), level))
+    df = df.select("*", *[F.col(f"_box.{c}").alias(c) for c in ("center_lat", "center_lon", "lat_err", "lon_err")])
     return (df.withColumn("lat_lo", F.col("center_lat") - F.col("lat_err"))
             .withColumn("lat_hi", F.col("center_lat") + F.col("lat_err"))
             .withColumn("lon_lo", F.col("center_lon") - F.col("lon_err"))
             .withColumn("lon_hi", F.col("center_lon") + F.col("lon_err"))
-            .drop("_gh", "center_lat", "center_lon", "lat_err", "lon_err"))
+            .drop("_box", "center_lat", "center_lon", "lat_err", "lon_err"))
 
 
 def _level_cells(points8: DataFrame, level: int) -> DataFrame:
@@ -109,16 +111,29 @@ def _prune(pairs: DataFrame) -> DataFrame:
         "plat", "plon", F.col("best_ub").alias("ub_in"), "code")
 
 
-def nearest_points(positions: DataFrame, points: DataFrame) -> DataFrame:
+def _side(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def nearest_points(positions: DataFrame, points: DataFrame, small_survey: bool | None = None) -> DataFrame:
     """Nearest usable survey point for each distinct (plat, plon).
 
     positions: distinct valid positions with an upper bound ub_in (km;
     null means none). Returns plat, plon, point_number, track_name,
-    distance_km.
+    distance_km. small_survey says whether tables derived from the survey
+    (all at most nine times its size) may be broadcast; by default the
+    survey's row count decides.
     """
-    points8 = geo.with_geohash_code(points, "lat", "lon", "cell_code")
+    if small_survey is None:
+        small_survey = fits_broadcast(points, BROADCAST_MAX_ROWS // 9)
+    spark = points.sparkSession
+    root = work_path(spark, "nearest_search")
+    # The survey-side tables are small; storing them once keeps the search
+    # plan short and lets a lost executor re-read them instead of rebuilding.
+    points8 = write_and_read(geo.with_geohash_code(points, "lat", "lon", "cell_code"), f"{root}/points")
     levels = list(SEARCH_LEVELS)
-    tables = {lv: maybe_broadcast(_level_cells(points8, lv)) for lv in levels}
+    tables = {lv: _side(write_and_read(_level_cells(points8, lv), f"{root}/level{lv}"), small_survey)
+              for lv in levels}
 
     pos = positions.withColumn("ub_in", F.coalesce(F.col("ub_in"), F.lit(float("inf"))))
     first = tables[levels[0]]
@@ -133,7 +148,7 @@ def nearest_points(positions: DataFrame, points: DataFrame) -> DataFrame:
         frontier = _prune(step)
 
     cell_points = points8.select(F.col("cell_code").alias("code"), "number", "lat", "lon", "track_name")
-    cand = frontier.select("plat", "plon", "code").join(maybe_broadcast(cell_points), "code")
+    cand = frontier.select("plat", "plon", "code").join(_side(cell_points, small_survey), "code")
     scored = cand.select(
         "plat", "plon",
         F.struct(geo.haversine_km(F.col("plat"), F.col("plon"), F.col("lat"), F.col("lon")).alias("d"),
@@ -143,6 +158,35 @@ def nearest_points(positions: DataFrame, points: DataFrame) -> DataFrame:
                        F.col("c.track_name").alias("track_name"), F.col("c.d").alias("distance_km"))
 
 
+def _with_axes(df: DataFrame, lat: str, lon: str, precision: int) -> DataFrame:
+    """Add cx, cy: the cell's longitude and latitude indexes at `precision`
+    (a cell is identified by the pair; no bit interleave is needed)."""
+    lon_bits, lat_bits = geo._bits(precision)
+    return (df.withColumn("cx", geo._axis_index(F.col(lon), 360.0, lon_bits).cast("long"))
+            .withColumn("cy", geo._axis_index(F.col(lat), 180.0, lat_bits).cast("long")))
+
+
+def neighbourhood_index(points: DataFrame, precision: int = geo.CELL_PRECISION) -> DataFrame:
+    """For every cell next to an occupied one: the points of its 3x3 block.
+
+    Each point is copied into the keys (cx, cy) of the nine cells around its
+    own (longitude wraps; latitude stops at the poles), so a reading finds
+    all points of its 3x3 block with one equi-join on its own cell. The
+    table grows with the survey only (at most nine times the cell index).
+    """
+    lon_bits, lat_bits = geo._bits(precision)
+    coded = _with_axes(points, "lat", "lon", precision)
+    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                      for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    moved = coded.select("number", "lat", "lon", "track_name", "cx", "cy", F.explode(steps).alias("s"))
+    moved = (moved.withColumn("kx", F.pmod(F.col("cx") + F.col("s.dx"), F.lit(2 ** lon_bits)))
+             .withColumn("ky", F.col("cy") + F.col("s.dy"))
+             .where(F.col("ky").between(0, 2 ** lat_bits - 1)))
+    cand = F.struct("number", "lat", "lon", "track_name")
+    return moved.groupBy(F.col("kx").alias("cx"), F.col("ky").alias("cy")).agg(
+        F.sort_array(F.collect_list(cand)).alias("cands"))
+
+
 def true_nearest(readings: DataFrame, survey: DataFrame) -> DataFrame:
     """Nearest usable survey point of every reading with a valid position.
 
@@ -151,26 +195,38 @@ def true_nearest(readings: DataFrame, survey: DataFrame) -> DataFrame:
     for comparisons.
     """
     points = matching.usable_points(survey)
-    matched = matching.match_track(readings, survey)
+    # Every table below is derived from the survey and at most nine times
+    # its size, so one row count decides how all of them are joined.
+    small = fits_broadcast(points, BROADCAST_MAX_ROWS // 9)
+    matched = matching.match_track(readings, survey, broadcast_index=small)
     valid = matched.where(geo.valid_position(F.col("gps_lat"), F.col("gps_lon")))
-    valid = geo.with_geohash_code(valid, "gps_lat", "gps_lon", "_own")
-    valid = _with_box(valid, "_own", geo.CELL_PRECISION)
-    bound = _outside_cell_bound(F.col("gps_lat"), F.col("gps_lon"), F.col("lat_lo"),
-                                F.col("lat_hi"), F.col("lon_lo"), F.col("lon_hi"))
-    settled_flag = ((F.col("match_status") == "matched")
-                    & (F.col("distance_km") < bound * (1 - _SLACK)))
-    valid = valid.withColumn("_settled", settled_flag).drop(
-        "_own", "lat_lo", "lat_hi", "lon_lo", "lon_hi")
-
+    valid = _with_axes(valid, "gps_lat", "gps_lon", geo.CELL_PRECISION)
+    hood = _side(neighbourhood_index(points), small)
+    valid = valid.join(hood, ["cx", "cy"], "left")
+    plat, plon = F.col("gps_lat"), F.col("gps_lon")
+    best = F.array_min(F.transform(
+        "cands", lambda p: F.struct(geo.haversine_km(plat, plon, p["lat"], p["lon"]).alias("d"),
+                                    p["number"].alias("number"), p["track_name"].alias("track_name"))))
+    lon_bits, lat_bits = geo._bits(geo.CELL_PRECISION)
+    w, h = 360.0 / 2 ** lon_bits, 180.0 / 2 ** lat_bits
+    # The 3x3 block around the reading's cell: one more cell on every side.
+    lon_lo = F.col("cx") * w - 180.0 - w
+    lat_lo = F.col("cy") * h - 90.0 - h
+    bound = _outside_cell_bound(plat, plon, lat_lo, lat_lo + 3 * h, lon_lo, lon_lo + 3 * w)
+    valid = valid.withColumn("_best", best)
+    settled_flag = F.coalesce(F.col("_best.d") < bound * (1 - _SLACK), F.lit(False))
+    valid = valid.withColumn("_settled", settled_flag).drop("cands", "cx", "cy")
+
+    compared = [F.col("point_number").alias("cell_point"), F.col("distance_km").alias("cell_distance_km"),
+                "match_status"]
     settled = valid.where("_settled").select(
-        "file_name", "row_no", "point_number", "track_name", "distance_km",
-        F.col("point_number").alias("cell_point"), F.col("distance_km").alias("cell_distance_km"),
-        "match_status")
+        "file_name", "row_no", F.col("_best.number").alias("point_number"),
+        F.col("_best.track_name").alias("track_name"), F.col("_best.d").alias("distance_km"), *compared)
 
     open_rows = valid.where(~F.col("_settled"))
     positions = (open_rows.groupBy(F.col("gps_lat").alias("plat"), F.col("gps_lon").alias("plon"))
-                 .agg(F.min("distance_km").alias("ub_in")))
-    found = nearest_points(positions, points)
+                 .agg(F.min("_best.d").alias("ub_in")))
+    found = nearest_points(positions, points, small)
     # The join back is left to adaptive execution: it broadcasts a small
     # result at run time and splits hot positions if it must shuffle.
     found = found.select(
@@ -179,9 +235,7 @@ def true_nearest(readings: DataFrame, survey: DataFrame) -> DataFrame:
         F.col("distance_km").alias("n_dist"))
     resolved = open_rows.join(found, ["gps_lat", "gps_lon"], "inner").select(
         "file_name", "row_no", F.col("n_point").alias("point_number"),
-        F.col("n_track").alias("track_name"), F.col("n_dist").alias("distance_km"),
-        F.col("point_number").alias("cell_point"), F.col("distance_km").alias("cell_distance_km"),
-        "match_status")
+        F.col("n_track").alias("track_name"), F.col("n_dist").alias("distance_km"), *compared)
     return settled.unionByName(resolved)
 
 
