@@ -211,12 +211,20 @@ def scan_header_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON-lines files (or files holding one JSON array per line) read by a
-    schema. Malformed lines give all-null fields and the line in `corrupt`."""
-    full = T.StructType(list(schema.fields) + [T.StructField("corrupt", T.StringType())])
-    return (spark.read.schema(full).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "corrupt").option("recursiveFileLookup", "true")
-            .json(path))
+    """JSON-lines files read by a schema, one row per object.
+
+    A line holding a top-level array gives one row per element. Missing or
+    unconvertible fields are null. Empty lines give nothing; a malformed
+    line gives one row with every field null and the line in `corrupt`.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = lines.where(F.trim(F.col("value"), F.lit(" \t\r\n")) != "")
+    kind = F.schema_of_variant(F.try_parse_json(F.col("value")))
+    items = (F.when(kind.startswith("ARRAY"), F.from_json("value", T.ArrayType(schema)))
+             .when(kind.startswith("OBJECT"), F.array(F.from_json("value", schema))))
+    parsed = lines.select(items.alias("items"), F.when(items.isNull(), F.col("value")).alias("corrupt"))
+    rows = parsed.select(F.explode_outer("items").alias("r"), "corrupt")
+    return rows.select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields], "corrupt")
 
 
 def scan_wiki_pages(spark: SparkSession, path: str) -> DataFrame:
