@@ -188,9 +188,17 @@ def find_one(spark: SparkSession, tables_dir: str, field: str = "track_name",
 
 
 def unmatched_records(store: DataFrame) -> DataFrame:
-    """Stored readings without a track: track_km null, or the legacy text 'NULL'."""
+    """Stored readings that were not placed on a track.
+
+    The stored match_status decides; rows without one (legacy stores) count
+    as unmatched when track_km is null or the text 'NULL'. A matched reading
+    whose survey point lacks a km value stays matched.
+    """
     km = F.col("track_km")
-    return store.where(km.isNull() | (km.cast("string") == F.lit("NULL")))
+    legacy = km.isNull() | (km.cast("string") == F.lit("NULL"))
+    if "match_status" not in store.columns:
+        return store.where(legacy)
+    return store.where(F.coalesce(F.col("match_status") != F.lit("matched"), legacy))
 
 
 def filter_unmatched(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -225,11 +233,11 @@ _HAVERSINE_SQL = ("6371.0 * 2 * atan2(sqrt(pow(sin(radians(p.lat - r.gps_lat) /
                   "p.lat - r.gps_lat) / 2), 2) + cos(radians(r.gps_lat)) * cos(radians(p.lat)) * pow(sin(radians("
                   "p.lon - r.gps_lon) / 2), 2))))")
 
-READINGS_ON_TRACK_SQL = f"""
+_MATCHED_CTE = f"""
 WITH pts AS ({_USABLE_POINTS_SQL}),
 pxy AS (SELECT *, {_axis_sql('lon', 360)} AS xi, {_axis_sql('lat', 180)} AS yi FROM pts),
 pcell AS (SELECT *, {_CELL_CODE_SQL} AS cell_code FROM pxy),
-r0 AS (SELECT row_number() OVER () AS rid, file_name, row_no, gps_lat, gps_lon,
+r0 AS (SELECT row_number() OVER () AS rid, file_name, row_no, gps_lat, gps_lon, recorded_track_name, somat_time,
               gps_lat IS NOT NULL AND gps_lon IS NOT NULL AND NOT isnan(gps_lat) AND NOT isnan(gps_lon) AS fix,
               gps_lat IS NOT NULL AND gps_lon IS NOT NULL AND NOT isnan(gps_lat) AND NOT isnan(gps_lon)
                 AND gps_lat BETWEEN -90 AND 90 AND gps_lon BETWEEN -180 AND 180 AS ok
@@ -239,14 +247,57 @@ rxy AS (SELECT *, CASE WHEN ok THEN {_axis_sql('gps_lon', 360)} END AS xi,
 r AS (SELECT *, CASE WHEN ok THEN {_CELL_CODE_SQL} END AS cell_code FROM rxy),
 best AS (SELECT r.rid, arg_min(p.number, ({_HAVERSINE_SQL}, p.number)) AS point_number,
                 min({_HAVERSINE_SQL}) AS distance_km
-         FROM r JOIN pcell p ON r.cell_code = p.cell_code GROUP BY r.rid)
-SELECT r.file_name, r.row_no, r.gps_lat, r.gps_lon,
-       CASE WHEN r.ok THEN {_CELL_TEXT_SQL.replace('cell_code', 'r.cell_code')} END AS cell,
-       CASE WHEN NOT r.fix THEN 'no_fix' WHEN NOT r.ok THEN 'invalid'
-            WHEN b.point_number IS NULL THEN 'no_cell' ELSE 'matched' END AS match_status,
-       b.point_number, p.track_km, p.track_name, b.distance_km
-FROM r LEFT JOIN best b ON r.rid = b.rid
-LEFT JOIN (SELECT DISTINCT number, track_km, track_name FROM pts) p ON p.number = b.point_number
+         FROM r JOIN pcell p ON r.cell_code = p.cell_code GROUP BY r.rid),
+matched AS (
+  SELECT r.file_name, r.row_no, r.gps_lat, r.gps_lon, r.recorded_track_name, r.somat_time,
+         CASE WHEN r.ok THEN {_CELL_TEXT_SQL.replace('cell_code', 'r.cell_code')} END AS cell,
+         CASE WHEN NOT r.fix THEN 'no_fix' WHEN NOT r.ok THEN 'invalid'
+              WHEN b.point_number IS NULL THEN 'no_cell' ELSE 'matched' END AS match_status,
+         b.point_number, p.track_km, p.track_name, b.distance_km, p.lat AS point_lat, p.lon AS point_lon,
+         b.point_number IS NOT NULL AND (r.recorded_track_name IS NULL OR r.recorded_track_name <> p.track_name)
+           AS wrong
+  FROM r LEFT JOIN best b ON r.rid = b.rid
+  LEFT JOIN (SELECT DISTINCT number, track_km, track_name, lat, lon FROM pts) p ON p.number = b.point_number)
+"""
+
+READINGS_ON_TRACK_SQL = _MATCHED_CTE + """
+SELECT file_name, row_no, gps_lat, gps_lon, cell, match_status, point_number, track_km, track_name, distance_km
+FROM matched
+"""
+
+MATCHED_AND_WRONG_SQL = _MATCHED_CTE + """
+SELECT count(*) FILTER (WHERE match_status = 'matched') AS matched, count(*) FILTER (WHERE wrong) AS wrong,
+       CASE WHEN count(*) FILTER (WHERE match_status = 'matched') > 0
+            THEN count(*) FILTER (WHERE wrong) / count(*) FILTER (WHERE match_status = 'matched') END AS error_rate
+FROM matched
+"""
+
+MATCHED_AND_WRONG_BY_FILE_SQL = _MATCHED_CTE + """
+SELECT file_name, count(*) FILTER (WHERE match_status = 'matched') AS matched, count(*) FILTER (WHERE wrong) AS wrong,
+       CASE WHEN count(*) FILTER (WHERE match_status = 'matched') > 0
+            THEN count(*) FILTER (WHERE wrong) / count(*) FILTER (WHERE match_status = 'matched') END AS error_rate
+FROM matched GROUP BY file_name
+"""
+
+STATUS_COUNTS_BY_RUN_SQL = _MATCHED_CTE + """
+SELECT split_part(file_name, '_', 1) || '_' || split_part(file_name, '_', 2) || '_' || split_part(file_name, '_', 3)
+         AS run, match_status, count(*) AS n
+FROM matched GROUP BY ALL
+"""
+
+UNMATCHED_READINGS_SQL = _MATCHED_CTE + """
+SELECT file_name, row_no, match_status FROM matched WHERE match_status <> 'matched'
+"""
+
+MATCHED_DISTANCES_SQL = _MATCHED_CTE + """
+SELECT file_name, row_no, point_number, distance_km FROM matched WHERE match_status = 'matched'
+"""
+
+RUNNING_ERROR_TALLIES_SQL = _MATCHED_CTE + """
+SELECT file_name, row_no, gps_lat, gps_lon, point_lat, point_lon, recorded_track_name, track_name,
+       sum(wrong::INTEGER) OVER w AS errors_so_far, count(*) OVER w AS matched_so_far
+FROM matched WHERE match_status = 'matched'
+WINDOW w AS (PARTITION BY file_name ORDER BY row_no, wrong ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 CELL_INDEX_SQL = f"""
@@ -329,3 +380,18 @@ FROM logger_readings r LEFT JOIN p ON r.gps_lat = p.lat AND r.gps_lon = p.lon
 FIRST_READINGS_SQL = """
 SELECT file_name, row_no, somat_time, gps_lat, gps_lon FROM logger_readings ORDER BY file_name, row_no LIMIT 50000
 """
+
+ENRICHED_READINGS_SQL = _MATCHED_CTE + """,
+c AS (
+  SELECT split_part(file_name, '_', 1) || '_' || split_part(file_name, '_', 2) || '_' || split_part(file_name, '_', 3) AS run,
+         somat_time, arg_min(struct_pack(utc_month, utc_day, utc_hour, utc_minute, utc_second), row_no) AS p
+  FROM clock_log WHERE NOT isnan(somat_time) GROUP BY ALL),
+m AS (SELECT *, split_part(file_name, '_', 1) || '_' || split_part(file_name, '_', 2) || '_' ||
+                split_part(file_name, '_', 3) AS run FROM matched)
+SELECT m.file_name, m.row_no, m.run, m.somat_time,
+       round_even(c.p.utc_month, 0)::BIGINT || '-' || round_even(c.p.utc_day, 0)::BIGINT || ' ' ||
+       round_even(c.p.utc_hour, 0)::BIGINT || ':' || round_even(c.p.utc_minute, 0)::BIGINT || ':' ||
+       round_even(c.p.utc_second, 0)::BIGINT AS utc_time,
+       m.match_status, m.point_number, m.track_km, m.track_name, m.distance_km
+FROM m LEFT JOIN c ON m.run = c.run AND m.somat_time = c.somat_time
+"""
