@@ -137,8 +137,9 @@ def nearest_points(positions: DataFrame, points: DataFrame, small_survey: bool |
 
     pos = positions.withColumn("ub_in", F.coalesce(F.col("ub_in"), F.lit(float("inf"))))
     first = tables[levels[0]]
-    # Seed: every level-1 code (there are 32) joined to the occupied ones.
-    seeds = pos.withColumn("code", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(31).cast("long"))))
+    # Seed: every code of the first level (32 at level 1) joined to the occupied ones.
+    last_code = 2 ** (5 * levels[0]) - 1
+    seeds = pos.withColumn("code", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_code).cast("long"))))
     frontier = _prune(seeds.join(first, "code"))
     for parent, child in zip(levels, levels[1:]):
         shift = 5 * (child - parent)
