@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrodata.functions import geo
-from ferrodata.session import BROADCAST_MAX_ROWS, maybe_broadcast
+from ferrodata.session import BROADCAST_MAX_ROWS, fits_broadcast, maybe_broadcast
 
 SURVEY_COLUMNS = ["number", "lat", "lon", "track_km", "track_code", "track_name",
                   "sub_track_code", "sub_track_name"]
@@ -101,8 +101,15 @@ def match_to_cells(readings: DataFrame, index: DataFrame, lat: str = "gps_lat",
 
 
 def match_track(readings: DataFrame, survey: DataFrame, **kwargs) -> DataFrame:
-    """match_to_cells over the index built from `survey`; keeps reading columns."""
+    """match_to_cells over the index built from `survey`; keeps reading columns.
+
+    The index never has more rows than the survey, so unless the caller
+    decides, the broadcast is chosen by a bounded row count of the raw
+    survey, which avoids building the index once just to count it.
+    """
     index = build_cell_index(usable_points(survey))
+    if kwargs.get("broadcast_index") is None:
+        kwargs["broadcast_index"] = fits_broadcast(survey, kwargs.pop("broadcast_max_rows", BROADCAST_MAX_ROWS))
     return match_to_cells(readings, index, **kwargs)
 
 

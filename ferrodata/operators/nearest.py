@@ -198,7 +198,7 @@ def true_nearest(readings: DataFrame, survey: DataFrame) -> DataFrame:
     points = matching.usable_points(survey)
     # Every table below is derived from the survey and at most nine times
     # its size, so one row count decides how all of them are joined.
-    small = fits_broadcast(points, BROADCAST_MAX_ROWS // 9)
+    small = fits_broadcast(survey, BROADCAST_MAX_ROWS // 9)
     matched = matching.match_track(readings, survey, broadcast_index=small)
     valid = matched.where(geo.valid_position(F.col("gps_lat"), F.col("gps_lon")))
     valid = _with_axes(valid, "gps_lat", "gps_lon", geo.CELL_PRECISION)
