@@ -218,10 +218,22 @@ _USABLE_POINTS_SQL = """
       AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"""
 
 
-def _axis_sql(v: str, span: int) -> str:
-    g = f"floor({v} * 1048576 / {span})"
-    return (f"least(greatest(CASE WHEN {g} * {span} / 1048576 > {v} THEN {g} - 1 "
-            f"WHEN ({g} + 1) * {span} / 1048576 <= {v} THEN {g} + 1 ELSE {g} END + 524288, 0), 1048575)::BIGINT")
+def _axis_sql(v: str, span: int, bits: int = 20) -> str:
+    cells, half = 2 ** bits, 2 ** (bits - 1)
+    g = f"floor({v} * {cells} / {span})"
+    return (f"least(greatest(CASE WHEN {g} * {span} / {cells} > {v} THEN {g} - 1 "
+            f"WHEN ({g} + 1) * {span} / {cells} <= {v} THEN {g} + 1 ELSE {g} END + {half}, 0), {cells - 1})::BIGINT")
+
+
+def _code_sql(bits: int) -> str:
+    """Interleave xi and yi (bits each, longitude first) into one BIGINT."""
+    return (f"list_sum([(((xi >> ({bits - 1} - i)) & 1) << ({2 * bits - 1} - 2 * i)) | "
+            f"(((yi >> ({bits - 1} - i)) & 1) << ({2 * bits - 2} - 2 * i)) FOR i IN range({bits})])::BIGINT")
+
+
+def _text_sql(code: str, chars: int) -> str:
+    return (f"array_to_string([substr('0123456789bcdefghjkmnpqrstuvwxyz', "
+            f"(({code} >> ({5 * chars - 5} - 5 * j)) & 31)::INTEGER + 1, 1) FOR j IN range({chars})], '')")
 
 
 _CELL_CODE_SQL = ("list_sum([(((xi >> (19 - i)) & 1) << (39 - 2 * i)) | (((yi >> (19 - i)) & 1) << (38 - 2 * i)) "
@@ -395,3 +407,53 @@ SELECT m.file_name, m.row_no, m.run, m.somat_time,
        m.match_status, m.point_number, m.track_km, m.track_name, m.distance_km
 FROM m LEFT JOIN c ON m.run = c.run AND m.somat_time = c.somat_time
 """
+
+
+SURVEY_LOOKUP_SQL = f"""
+WITH pts AS ({_USABLE_POINTS_SQL}),
+pxy AS (SELECT *, {_axis_sql('lon', 360, 30)} AS xi, {_axis_sql('lat', 180, 30)} AS yi FROM pts),
+pc AS (SELECT *, {_code_sql(30)} AS code FROM pxy)
+SELECT number, lat, lon, track_km, track_code, track_name, sub_track_code, sub_track_name,
+       {_text_sql('code', 12)} AS geo_code
+FROM pc
+"""
+
+SURVEY_LOOKUP_QEUX_SQL = f"""
+SELECT number, lat, lon, track_name, geo_code FROM ({SURVEY_LOOKUP_SQL}) WHERE starts_with(geo_code, 'qeux')
+"""
+
+CELL_CENTRES_SQL = f"""
+WITH pts AS ({_USABLE_POINTS_SQL}),
+pxy AS (SELECT DISTINCT {_axis_sql('lon', 360)} AS xi, {_axis_sql('lat', 180)} AS yi FROM pts),
+pc AS (SELECT *, {_CELL_CODE_SQL} AS cell_code FROM pxy)
+SELECT {_CELL_TEXT_SQL} AS cell,
+       yi * (180.0 / 1048576) - 90 + (180.0 / 1048576) / 2 AS center_lat,
+       xi * (360.0 / 1048576) - 180 + (360.0 / 1048576) / 2 AS center_lon,
+       (180.0 / 1048576) / 2 AS lat_err, (360.0 / 1048576) / 2 AS lon_err
+FROM pc
+"""
+
+_PROBE_HAVERSINE_SQL = _HAVERSINE_SQL.replace("r.gps_lat", "q.plat").replace("r.gps_lon", "q.plon")
+
+POINTS_NEAREST_PROBE_IN_CELL_SQL = f"""
+WITH pts AS ({_USABLE_POINTS_SQL}),
+q AS (SELECT -22.52958422::DOUBLE AS plat, 118.90767694::DOUBLE AS plon),
+qc AS (SELECT {_axis_sql('plon', 360)} AS qx, {_axis_sql('plat', 180)} AS qy FROM q),
+p AS (SELECT *, {_axis_sql('lon', 360)} AS xi, {_axis_sql('lat', 180)} AS yi FROM pts),
+c AS (SELECT p.number, p.track_name, p.track_km, {_PROBE_HAVERSINE_SQL} AS distance_km
+      FROM p, qc, q WHERE p.xi = qc.qx AND p.yi = qc.qy)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY distance_km, number)::INTEGER AS rank, number, track_name,
+                      track_km, distance_km FROM c) WHERE rank <= 20
+"""
+
+POINTS_WITHIN_HALF_KM_SQL = f"""
+WITH p AS ({_USABLE_POINTS_SQL}),
+q AS (SELECT -22.5295::DOUBLE AS plat, 118.9079::DOUBLE AS plon),
+d AS (SELECT p.number, {_PROBE_HAVERSINE_SQL} AS distance_km FROM p, q)
+SELECT row_number() OVER (ORDER BY distance_km, number) AS rank, number, distance_km FROM d WHERE distance_km <= 0.5
+"""
+
+FIRST_NBWL_READING_SQL = _MATCHED_CTE + """
+SELECT file_name, row_no, match_status, track_name FROM matched WHERE track_name = 'NBWL'
+ORDER BY file_name, row_no LIMIT 1
+"""
