@@ -168,3 +168,36 @@ def extract_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infer_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged schema of the sensor feed: one row per field path."""
     return records.infer_json_schema(table(spark, tables_dir, "sensor_messages").select("value"))
+
+_SHAPE_SQL = [("GPSLat", "$.GPSLat", "$.GPSLon"), ("latitude", "$.latitude", "$.longitude"),
+              ("gps.GPSLat", "$.gps.GPSLat", "$.gps.GPSLon"), ("gps.latitude", "$.gps.latitude", "$.gps.longitude"),
+              ("gps.lat", "$.gps.lat", "$.gps.lng")]
+
+
+def _num_sql(path: str) -> str:
+    return f"TRY_CAST(json_extract_string(jv, '{path}') AS DOUBLE)"
+
+
+def _case_sql(pick) -> str:
+    return "CASE " + " ".join(f"WHEN {_num_sql(a)} IS NOT NULL AND {_num_sql(b)} IS NOT NULL THEN {pick(n, a, b)}"
+                              for n, a, b in _SHAPE_SQL) + " END"
+
+
+SENSOR_POSITIONS_SQL = f"""
+WITH l AS (SELECT file_name, line_no, TRY_CAST(value AS JSON) AS j0
+           FROM sensor_messages WHERE trim(value, ' ' || chr(9) || chr(13) || chr(10)) <> ''),
+j AS (SELECT file_name, line_no, coalesce(json_type(j0) = 'OBJECT', false) AS obj,
+             CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS jv FROM l),
+s AS (SELECT file_name, line_no, obj,
+             coalesce(json_type(jv, '$.gps') = 'OBJECT' AND json_array_length(json_keys(jv, '$.gps')) = 0, false)
+               AS gps_empty,
+             {_case_sql(lambda n, a, b: repr(n))} AS shape,
+             {_case_sql(lambda n, a, b: _num_sql(a))} AS lat,
+             {_case_sql(lambda n, a, b: _num_sql(b))} AS lon
+      FROM j)
+SELECT file_name, line_no, shape,
+       CASE WHEN NOT obj THEN 'malformed' WHEN shape IS NOT NULL THEN 'ok'
+            WHEN gps_empty THEN 'empty_gps' ELSE 'no_position' END AS status,
+       lat, lon
+FROM s
+"""
