@@ -201,3 +201,22 @@ SELECT file_name, line_no, shape,
        lat, lon
 FROM s
 """
+
+# The file readers return the tables they were written from.
+RIDE_TABLE_SQL = "SELECT * FROM ride_records"
+SURVEY_TABLE_SQL = "SELECT * FROM track_points"
+CLOCK_TABLE_SQL = """
+SELECT file_name, row_no, somat_time, utc_month, utc_day, utc_hour, utc_minute, utc_second FROM clock_log
+"""
+FILE_ROW_NUMBERS_SQL = """
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY row_no) - 1 AS seq, row_no FROM logger_readings
+"""
+RUN_FILE_NAME_PARTS_SQL = r"""
+SELECT file_name, row_no,
+       regexp_extract(file_name, '[0-9]{1,4}_(.*?)_(.*?)_ALLOUT(.*?).CSV', 1) AS name_date,
+       regexp_extract(file_name, '[0-9]{1,4}_(.*?)_(.*?)_ALLOUT(.*?).CSV', 2) AS name_time,
+       regexp_extract(file_name, '[0-9]{1,4}_(.*?)_(.*?)_ALLOUT(.*?).CSV', 3) AS name_suffix
+FROM logger_readings
+"""
+SENSOR_LINE_TEXTS_SQL = "SELECT value FROM sensor_messages"
+SAVED_RIDES_ON_TRACK_18_SQL = "SELECT file_name, row_no, track, speed FROM ride_records WHERE track = 18"

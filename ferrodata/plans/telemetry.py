@@ -457,3 +457,17 @@ FIRST_NBWL_READING_SQL = _MATCHED_CTE + """
 SELECT file_name, row_no, match_status, track_name FROM matched WHERE track_name = 'NBWL'
 ORDER BY file_name, row_no LIMIT 1
 """
+
+STORED_MATCHES_SQL = _MATCHED_CTE + """
+SELECT file_name, row_no, match_status, point_number, track_km, track_name FROM matched
+"""
+
+STORED_MATCHES_READ_BACK_SQL = _MATCHED_CTE + """
+SELECT file_name, row_no, match_status, track_km, track_name FROM matched
+"""
+
+PAIRED_READINGS_WITH_UTC_LABEL_SQL = f"""
+SELECT * FROM ({READINGS_WITH_UTC_LABEL_SQL}) l
+WHERE l.run IN (SELECT split_part(file_name, '_', 1) || '_' || split_part(file_name, '_', 2) || '_' ||
+                       split_part(file_name, '_', 3) FROM clock_log)
+"""

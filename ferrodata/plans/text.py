@@ -222,3 +222,17 @@ SELECT doc_id FROM present
 WHERE (list_contains(t, 'from') OR list_contains(t, 'con') OR list_contains(t, 'Le'))
   AND NOT (list_contains(t, 'with') AND list_contains(t, 'this'))
 """
+
+CORPUS_DOCUMENTS_SQL = "SELECT regexp_replace(path, '^.*/', '') AS doc_id, path, text FROM text_files"
+
+CORPUS_LINES_SQL = _LINES_SQL + """
+SELECT path, line_no, value FROM lines
+"""
+
+LINE_SEARCH_COUNTS_SQL = _LINES_SQL + """
+SELECT count(*) FILTER (WHERE contains(value, 'test2')) AS with_a,
+       count(*) FILTER (WHERE contains(value, '2019-03-15')) AS with_b,
+       (SELECT count(DISTINCT value) FROM lines WHERE contains(value, 'test2') AND contains(value, '2019-03-15'))
+         AS with_both
+FROM lines
+"""
