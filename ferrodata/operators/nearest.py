@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ferrodata.functions import geo
 from ferrodata.operators import matching
-from ferrodata.session import BROADCAST_MAX_ROWS, fits_broadcast, work_path, write_and_read
+from ferrodata.session import BROADCAST_MAX_ROWS, fits_broadcast
 
 # Coarse-to-fine geohash levels visited by the search; the last is the cell level.
 SEARCH_LEVELS = (1, 3, 5, 7, geo.CELL_PRECISION)
@@ -126,14 +126,9 @@ def nearest_points(positions: DataFrame, points: DataFrame, small_survey: bool |
     """
     if small_survey is None:
         small_survey = fits_broadcast(points, BROADCAST_MAX_ROWS // 9)
-    spark = points.sparkSession
-    root = work_path(spark, "nearest_search")
-    # The survey-side tables are small; storing them once keeps the search
-    # plan short and lets a lost executor re-read them instead of rebuilding.
-    points8 = write_and_read(geo.with_geohash_code(points, "lat", "lon", "cell_code"), f"{root}/points")
+    points8 = geo.with_geohash_code(points, "lat", "lon", "cell_code")
     levels = list(SEARCH_LEVELS)
-    tables = {lv: _side(write_and_read(_level_cells(points8, lv), f"{root}/level{lv}"), small_survey)
-              for lv in levels}
+    tables = {lv: _side(_level_cells(points8, lv), small_survey) for lv in levels}
 
     pos = positions.withColumn("ub_in", F.coalesce(F.col("ub_in"), F.lit(float("inf"))))
     first = tables[levels[0]]
@@ -218,26 +213,28 @@ def true_nearest(readings: DataFrame, survey: DataFrame) -> DataFrame:
     settled_flag = F.coalesce(F.col("_best.d") < bound * (1 - _SLACK), F.lit(False))
     valid = valid.withColumn("_settled", settled_flag).drop("cands", "cx", "cy")
 
-    compared = [F.col("point_number").alias("cell_point"), F.col("distance_km").alias("cell_distance_km"),
-                "match_status"]
-    settled = valid.where("_settled").select(
-        "file_name", "row_no", F.col("_best.number").alias("point_number"),
-        F.col("_best.track_name").alias("track_name"), F.col("_best.d").alias("distance_km"), *compared)
-
     open_rows = valid.where(~F.col("_settled"))
     positions = (open_rows.groupBy(F.col("gps_lat").alias("plat"), F.col("gps_lon").alias("plon"))
                  .agg(F.min("_best.d").alias("ub_in")))
     found = nearest_points(positions, points, small)
-    # The join back is left to adaptive execution: it broadcasts a small
-    # result at run time and splits hot positions if it must shuffle.
     found = found.select(
         F.col("plat").alias("gps_lat"), F.col("plon").alias("gps_lon"),
         F.col("point_number").alias("n_point"), F.col("track_name").alias("n_track"),
         F.col("distance_km").alias("n_dist"))
-    resolved = open_rows.join(found, ["gps_lat", "gps_lon"], "inner").select(
-        "file_name", "row_no", F.col("n_point").alias("point_number"),
-        F.col("n_track").alias("track_name"), F.col("n_dist").alias("distance_km"), *compared)
-    return settled.unionByName(resolved)
+    # One pass over the readings: settled rows keep their block's nearest
+    # point, the others take the search result for their position (a small
+    # table; adaptive execution broadcasts it, or splits hot positions if it
+    # must shuffle). Whether a row is settled depends on its position only,
+    # so settled rows never meet a search result.
+    joined = valid.join(found, ["gps_lat", "gps_lon"], "left")
+    settled = F.col("_settled")
+    return joined.select(
+        "file_name", "row_no",
+        F.when(settled, F.col("_best.number")).otherwise(F.col("n_point")).alias("point_number"),
+        F.when(settled, F.col("_best.track_name")).otherwise(F.col("n_track")).alias("track_name"),
+        F.when(settled, F.col("_best.d")).otherwise(F.col("n_dist")).alias("distance_km"),
+        F.col("point_number").alias("cell_point"), F.col("distance_km").alias("cell_distance_km"),
+        "match_status")
 
 
 def cell_border_misses(readings: DataFrame, survey: DataFrame) -> DataFrame:
