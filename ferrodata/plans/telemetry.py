@@ -471,3 +471,14 @@ SELECT * FROM ({READINGS_WITH_UTC_LABEL_SQL}) l
 WHERE l.run IN (SELECT split_part(file_name, '_', 1) || '_' || split_part(file_name, '_', 2) || '_' ||
                        split_part(file_name, '_', 3) FROM clock_log)
 """
+
+# Repeated readings are exact copies, so both sides are compared on distinct
+# (file_name, row_no) and the copies are counted back in at the end.
+CELL_BORDER_MISSES_SQL = f"""
+WITH m AS (SELECT DISTINCT file_name, row_no, match_status, point_number, distance_km FROM ({READINGS_ON_TRACK_SQL})),
+n AS (SELECT DISTINCT file_name, row_no, point_number, distance_km FROM ({NEAREST_POINT_OVERALL_SQL}))
+SELECT m.file_name, m.row_no, m.point_number AS cell_point, n.point_number AS nearest_point,
+       m.distance_km - n.distance_km AS extra_km
+FROM m JOIN n USING (file_name, row_no) JOIN (SELECT file_name, row_no FROM logger_readings) k USING (file_name, row_no)
+WHERE m.point_number IS NULL OR m.point_number <> n.point_number
+"""
