@@ -13,13 +13,6 @@ from ferrodata.sources import files, sinks
 CHUNK_RECORDS = 40_000
 
 
-def logger_text(spark: SparkSession, logger_dir: str) -> DataFrame:
-    """Logger CSV files as text columns named by their header, with file_name
-    and seq (the line's place in its file). Only run files are read."""
-    rows = files.number_file_rows(spark, logger_dir, name_pattern=files.RUN_FILE_PATTERN)
-    return rows
-
-
 def project_sensor_records(spark: SparkSession, logger_dir: str) -> DataFrame:
     """Logger rows as sensor-feed records: recorded km and name dropped,
     direction padding kept, one trailing '.' removed from LATACC's text."""
