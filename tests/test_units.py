@@ -243,3 +243,15 @@ def test_no_python_udf_or_cartesian_product_in_plans(spark, sf001, name):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_json_schema_paths_kinds_and_corrupt_lines(spark):
+    # Made-up feed lines: nested objects, mixed kinds, arrays, nulls, a broken line.
+    lines = ['{"a": 1, "gps": {"lat": 2, "deep": {"x": true}}}', '{"a": "1", "b": [1, 2], "c": null}',
+             '{"gps": {}}', '{"a": 1.5', '', '  ']
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = {r.path: (r.json_type, r.n_records) for r in records.infer_json_schema(df).collect()}
+    assert got == {
+        "a": ("number|string", 2), "gps": ("object", 2), "gps.lat": ("number", 1),
+        "gps.deep": ("object", 1), "gps.deep.x": ("boolean", 1), "b": ("array", 1), "c": ("null", 1),
+        "_corrupt": ("string", 1)}
