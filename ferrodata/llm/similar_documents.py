@@ -8,13 +8,13 @@ sets used to skip work:
   enter the index lists.
 - Within a list, sets lie in blocks by size. Blocks too far away in size are
   skipped whole, and positions in the prefix rule out further pairs.
-- Equal sets are one node. Each list first links its sets to the list's
-  smallest set. A set found similar takes over that set's answers: later only
-  pairs from groups not yet joined are looked at, so a group of thousands of
-  near copies never becomes all its pairs.
+- Equal sets are one node. Every set first goes to the strongest hub of its lists:
+  the set with the most widely shared shingles, such as the original of many near
+  copies. Sets similar to the hub take over its answers, and only the others
+  are compared further. So thousands of near copies never become all their pairs.
 
-Every remaining pair is checked on the full texts, so no link between groups is
-lost and none is guessed.
+Across hubs, the lists give the pairs that are left. Each is checked on the full
+texts, so no link between groups is lost and none is guessed.
 """
 
 from __future__ import annotations
@@ -37,6 +37,10 @@ PERCENT = 80
 FREQUENT_SHINGLES = 1 << 18
 # Sets whose copies a task leaves out of the index; more copies only cost time.
 SETS_REMEMBERED = 200_000
+# Each step doubles how far a set may be from its strongest hub; hubs farther off stay apart.
+HUB_STEPS = 3
+# Sets compared around a hub in one piece; larger clusters are cut, each piece with the hub.
+CLUSTER_PIECE = 4_096
 # Entries of an index list that are paired in one piece; longer lists are cut.
 LIST_PIECE = 20_000
 PAIRS_AT_ONCE = 2_000_000
@@ -137,8 +141,8 @@ def _cross_pairs(percent: int):
 
     def pairs(group: pa.Table) -> pa.Table:
         group = group.sort_by([("shingle", "ascending"), ("piece", "ascending"), ("size", "ascending")])
-        shingle, piece, side, node, size, place, label = (
-            group.column(c).to_numpy() for c in ("shingle", "piece", "side", "node", "size", "place", "component"))
+        shingle, piece, side, node, size, before, ahead, label, cluster = (group.column(c).to_numpy() for c in (
+            "shingle", "piece", "side", "node", "size", "before", "ahead", "component", "cluster"))
         new = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (piece[1:] != piece[:-1])])
         lists = np.cumsum(new) - 1
         # All but the largest group of a list look for partners among the rest.
@@ -157,26 +161,31 @@ def _cross_pairs(percent: int):
         low = np.searchsorted(key, lists[seekers] * (1 << 32) + -(-size[seekers] * percent // 100))
         high = np.searchsorted(key, lists[seekers] * (1 << 32) + size[seekers] * 100 // percent, "right")
         found = []
-        ahead = np.cumsum(high - low)
+        reach = np.cumsum(high - low)
         start = 0
         while start < len(seekers):
-            stop = max(start + 1, int(np.searchsorted(ahead, (ahead[start - 1] if start else 0) + PAIRS_AT_ONCE)))
+            stop = max(start + 1, int(np.searchsorted(reach, (reach[start - 1] if start else 0) + PAIRS_AT_ONCE)))
             width = (high - low)[start:stop]
             one = np.repeat(seekers[start:stop], width)
             two = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width) + np.repeat(low[start:stop], width)
-            keep = (label[one] != label[two]) & (~seeks[two] | (one < two)) & ((side[one] != side[two]) | (side[one] == 2))
+            keep = ((label[one] != label[two]) & (cluster[one] != cluster[two]) & (~seeks[two] | (one < two))
+                    & ((side[one] != side[two]) | (side[one] == 2)))
+            one, two = one[keep], two[keep]
+            most = np.minimum(before[one], before[two]) + np.minimum(ahead[one], ahead[two])
+            keep = most * (100 + percent) >= _least_overlap(percent, size[one], size[two])
             one, two = one[keep], two[keep]
             swap = node[one] > node[two]
             one, two = np.where(swap, two, one), np.where(swap, one, two)
-            found.append((node[one], node[two], size[one], size[two], place[one], place[two]))
+            found.append((node[one], node[two], size[one], size[two]))
             start = stop
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 6
-        return pa.table([pa.array(c.astype(np.int64)) for c in columns], names=_PAIR)
+        columns = [np.concatenate(c).astype(np.int64) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
+        table = pa.table(columns, names=_PAIR).group_by(_PAIR).aggregate([([], "count_all")])
+        return table.select([*_PAIR, "count_all"]).rename_columns([*_PAIR, "met"])
 
     return pairs
 
 
-_PAIR = ["a", "b", "size_a", "size_b", "place_a", "place_b"]
+_PAIR = ["a", "b", "size_a", "size_b"]
 
 
 def _shared(width: int):
@@ -189,14 +198,11 @@ def _shared(width: int):
 
 
 def _similar_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar, out of one row per shared prefix shingle."""
+    """The pairs (a, b) that are similar, given how many prefix shingles each was met in."""
     rest = F.greatest(*[F.ceil(F.col(c) * percent / 100) - 1 for c in ("size_a", "size_b")])
     least = _least_overlap(percent, F.col("size_a"), F.col("size_b"))
     likely = (pairs.groupBy("a", "b", "size_a", "size_b")
-              .agg(F.count("*").alias("met"), F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"))
-              .where((F.col("met") + rest) * (100 + percent) >= least)
-              .where(F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-                     * (100 + percent) >= least)
+              .agg(F.sum("met").alias("met")).where((F.col("met") + rest) * (100 + percent) >= least)
               .select("a", "b", "size_a", "size_b").checkpoint())
     needed = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     texts = docs.join(maybe_broadcast(needed), "doc_id", "left_semi")
@@ -206,6 +212,72 @@ def _similar_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
             .where(F.col("shared") * (100 + percent) >= least).select("a", "b"))
 
 
+def _cluster_labels(width: int, percent: int):
+    """Within each cluster, group the sets by chains of similarity."""
+
+    def around(ids: np.ndarray, hub: int, sets: list[np.ndarray]) -> np.ndarray:
+        sizes = np.array([len(x) for x in sets])
+        ends = np.cumsum(sizes)
+        _, token = np.unique(np.concatenate(sets), return_inverse=True)
+        order = np.argsort(token, kind="stable")
+        owner = np.repeat(np.arange(len(sets)), sizes)[order]
+        lists = np.concatenate([[0], np.cumsum(np.bincount(token))])
+        label = np.arange(len(sets))
+        centre = int(np.flatnonzero(ids == hub)[0])
+        for one in [centre, *range(len(sets))]:
+            if one != centre and label[one] == label[centre]:
+                continue
+            mine = token[ends[one] - sizes[one]:ends[one]]
+            width = lists[mine + 1] - lists[mine]
+            at = np.arange(width.sum()) + np.repeat(lists[mine] - np.cumsum(width) + width, width)
+            shared = np.bincount(owner[at], minlength=len(sets))
+            near = label[shared * (100 + percent) >= _least_overlap(percent, sizes[one], sizes)]
+            label[np.isin(label, near)] = near.min()
+        out = np.zeros(len(sets), np.int64)
+        for value in np.unique(label):
+            out[label == value] = hub if value == label[centre] else ids[label == value].min()
+        return out
+
+    def labels(group: pa.Table) -> pa.Table:
+        group = group.sort_by("cluster")
+        cluster, hub, node = (group.column(c).to_numpy() for c in ("cluster", "hub", "node"))
+        sets = list(_sets(group.column("text").combine_chunks(), width))
+        cuts = np.flatnonzero(np.concatenate([[True], cluster[1:] != cluster[:-1], [True]]))
+        out = np.concatenate([around(node[a:b], hub[a], sets[a:b]) for a, b in zip(cuts, cuts[1:])])
+        keep = node != hub
+        return pa.table([node[keep], out[keep], cluster[keep]], names=["node", "component", "cluster"])
+
+    return labels
+
+
+def _near_hubs(lists: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare each set with others around its hub: (node, component, cluster).
+
+    All pairs within a cluster are settled: they are in one component, or not similar.
+    """
+    lengths = lists.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = lists.join(lengths, "shingle")
+    weight = shared.groupBy("node").agg((F.sum("n") / F.first("size")).alias("weight"))
+    leading = (shared.join(weight, "node").groupBy("shingle").agg(F.max(F.struct("weight", "node")).alias("top")))
+    chosen = (shared.join(leading, "shingle").groupBy("node").agg(F.max("top").alias("top"))
+              .select("node", F.col("top.node").alias("hub")).where("node <> hub"))
+    # A hub may itself belong to a stronger one; then its sets go there too.
+    for _ in range(HUB_STEPS):
+        further = chosen.select(F.col("node").alias("hub"), F.col("hub").alias("stronger"))
+        chosen = (chosen.join(further, "hub", "left")
+                  .select("node", F.coalesce("stronger", "hub").alias("hub")).checkpoint())
+    hubs = chosen.groupBy("hub").agg(F.ceil(F.count("*") / CLUSTER_PIECE).cast("int").alias("cuts"))
+    name = F.when(F.col("cuts") == 1, F.col("hub")).otherwise(F.xxhash64("hub", "cut")).alias("cluster")
+    members = (chosen.join(hubs.select(F.col("hub").alias("node")), "node", "left_anti").join(hubs, "hub")
+               .withColumn("cut", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")).select("node", "hub", name))
+    centres = (hubs.withColumn("cut", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+               .select(F.col("hub").alias("node"), "hub", name))
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (docs.withColumnRenamed("doc_id", "node").join(maybe_broadcast(members.union(centres).checkpoint()), "node")
+            .groupBy(F.pmod(F.xxhash64("cluster"), F.lit(buckets)).alias("bucket"))
+            .applyInArrow(_cluster_labels(width, percent), "node long, component long, cluster long"))
+
+
 def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Group the documents of `docs` (integer doc_id, text) by chains of similarity.
 
@@ -234,36 +306,38 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                                "shingle long, doc_id long, size int, place int")
     met = (entries.withColumn("total", F.count("*").over(Window.partitionBy("shingle")))
            .where("total > 1").drop("total"))
-    lists = met.join(nodes, "doc_id").drop("doc_id").distinct().checkpoint()
-
-    # Each list's smallest set first.
-    first = (lists.groupBy("shingle").agg(F.min(F.struct("size", "node", "place")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1"))
-    stars = (lists.join(first, "shingle").where("node <> first.node and size * %d <= first.size * 100" % percent)
-             .select(F.col("node").alias("a"), F.col("first.node").alias("b"), F.col("size").alias("size_a"),
-                     F.col("first.size").alias("size_b"), F.col("place").alias("place_a"),
-                     F.col("first.place").alias("place_b")))
-    links = _similar_pairs(stars, docs, width, percent).checkpoint()
-    groups = connected_components(links)
+    # Only shingles that other prefixes hold too can be common. `before` counts those ahead of this
+    # one in the prefix, `ahead` how many shingles can be common from this one on.
+    of_set = Window.partitionBy("node")
+    rest = F.ceil(F.col("size") * percent / 100) - 1
+    lists = (met.join(nodes, "doc_id").drop("doc_id").distinct()
+             .withColumn("before", F.row_number().over(of_set.orderBy("place")) - 1)
+             .withColumn("ahead", F.count("*").over(of_set) - F.col("before") + rest)
+             .where((F.col("before") + F.col("ahead")) * 100 >= F.col("size") * percent)
+             .select("shingle", "node", "size", "before", "ahead").checkpoint())
+    labels = _near_hubs(lists, docs, width, percent).checkpoint()
 
     # Then only pairs of sets that are not in one group yet.
-    labelled = (lists.join(groups, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
+    labelled = (lists.join(labels, "node", "left")
+                .withColumn("component", F.coalesce("component", "node"))
+                .withColumn("cluster", F.coalesce("cluster", "node")))
     open_lists = (labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                  F.count("*").alias("n")).where("low < high"))
+                                                  F.min("cluster").alias("first"), F.max("cluster").alias("last"),
+                                                  F.count("*").alias("n")).where("low < high and first < last"))
     cuts = F.ceil(F.col("n") / LIST_PIECE).cast("int")
     mine = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
     pieces_of = (labelled.join(open_lists.select("shingle", cuts.alias("cuts")), "shingle")
                  .withColumn("mine", mine)
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-                 .select("shingle", "node", "size", "place", "component",
+                 .select("shingle", "node", "size", "before", "ahead", "component", "cluster",
                          (F.least("mine", "other") * F.col("cuts") + F.greatest("mine", "other")).alias("piece"),
                          F.when(F.col("mine") == F.col("other"), 2).when(F.col("mine") < F.col("other"), 0)
                          .otherwise(1).alias("side")))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cross = (pieces_of.groupBy(F.pmod(F.xxhash64("shingle", "piece"), F.lit(buckets)).alias("bucket"))
-             .applyInArrow(_cross_pairs(percent), ", ".join(f"{c} long" for c in _PAIR)))
-    links = links.union(_similar_pairs(cross, docs, width, percent))
+             .applyInArrow(_cross_pairs(percent), ", ".join(f"{c} long" for c in [*_PAIR, "met"])))
+    links = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+        _similar_pairs(cross, docs, width, percent))
     groups = connected_components(links)
 
     named = classes.join(groups, "node", "left").select("key", F.coalesce("component", "node").alias("component_id"))
