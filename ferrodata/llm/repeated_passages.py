@@ -108,10 +108,32 @@ def _packed_windows(width: int, buckets: int):
     return run
 
 
-def _bucket_repeats(group: pd.DataFrame) -> pd.DataFrame:
-    """Bucket side: find windows of different blocks that are equal."""
+def _bucket_repeats(parts: int):
+    """Bucket side: find windows of different blocks that are equal, and pack them by document."""
+
+    def find(group: pd.DataFrame) -> pd.DataFrame:
+        ids, places = _repeats(group)
+        part = ids % parts
+        order = np.lexsort((places, ids, part))
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        rows = [(k, ids[order[a:b]].tobytes(), places[order[a:b]].astype("<i4").tobytes())
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        return pd.DataFrame(rows, columns=["part", "ids", "places"])
+
+    return find
+
+
+def _by_document(group: pd.DataFrame) -> pd.DataFrame:
+    """One row per document with all its repeated windows."""
+    ids = np.frombuffer(b"".join(group["ids"]), np.int64)
+    places = np.frombuffer(b"".join(group["places"]), "<i4")
+    return pd.DataFrame(_marks(ids, places), columns=["doc_id", "places"])
+
+
+def _repeats(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     settled = group["windows"].isna()
-    rows = list(zip(group["doc_id"][settled], group["places"][settled]))
+    known = [np.frombuffer(x, "<i4") for x in group["places"][settled]]
+    rows = [(np.repeat(group["doc_id"][settled].to_numpy(np.int64), [len(x) for x in known]), np.concatenate([*known, []]))]
     hashes, ids, places = [], [], []
     for row in group[~settled].itertuples():
         step, rise = unpack(row.ids), unpack(row.places)
@@ -125,21 +147,23 @@ def _bucket_repeats(group: pd.DataFrame) -> pd.DataFrame:
     if hashes:
         hashes, ids, places = map(np.concatenate, (hashes, ids, places))
         repeat = _groups(hashes, ids) != ids
-        rows += _marks(ids[repeat], places[repeat])
-    return pd.DataFrame(rows, columns=["doc_id", "places"])
+        rows.append((ids[repeat], places[repeat]))
+    return np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows]).astype(np.int64)
 
 
 def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Windows of `docs` (doc_id, text) that also start in a document with a smaller id.
 
-    Returns (doc_id, places): little-endian 32-bit word positions. A document
-    may have several rows.
+    Returns one row per document that has any: doc_id and `places`, the first words
+    of these windows as little-endian 32-bit numbers.
     """
-    buckets = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 3 * parts
     packed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _packed_windows(width, buckets),
         "bucket int, doc_id long, windows binary, ids binary, places binary")
-    return packed.groupBy("bucket").applyInPandas(_bucket_repeats, "doc_id long, places binary")
+    return (packed.groupBy("bucket").applyInPandas(_bucket_repeats(parts), "part int, ids binary, places binary")
+            .groupBy("part").applyInPandas(_by_document, "doc_id long, places binary"))
 
 
 def _cut(width: int):
@@ -151,7 +175,7 @@ def _cut(width: int):
             ranges = []
             gone = 0
             if found.is_valid and len(words):
-                at = np.unique(np.concatenate([np.frombuffer(x, "<i4") for x in found.as_py()]))
+                at = np.unique(np.frombuffer(found.as_py(), "<i4"))
                 at = at[at + width <= len(words)]
                 breaks = np.flatnonzero(np.diff(at) > width)
                 ranges = list(zip(at[np.append(0, breaks + 1)].tolist(),
@@ -190,8 +214,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     Copies of a row lose the same words; if two rows share an id but not the
     text, the intervals found in either are cut from both.
     """
-    found = repeated_windows(docs, width).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    found = found.select(F.col("doc_id").alias("_repeats_id"), F.col("places").alias("_repeats_at"))
+    found = repeated_windows(docs, width).select(F.col("doc_id").alias("_repeats_id"), F.col("places").alias("_repeats_at"))
     joined = docs.join(found.hint("shuffle_hash"), docs["doc_id"] == found["_repeats_id"], "left")
     joined = joined.withColumn("_repeats_cut", _cut(width)("text", "_repeats_at"))
     added = ["kept_text", "n_words", "n_removed", "removed"]
