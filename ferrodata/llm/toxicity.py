@@ -20,6 +20,7 @@ from pyspark.sql.functions import arrow_udf
 
 from ferrodata.llm.sampling import bounded_sample
 from ferrodata.llm.words import NOT_ALPHANUMERIC, pieces, split_words
+from ferrodata.session import shared_dir
 
 # Labelled documents that a fit reads at most, and the terms it keeps.
 LABELLED_ROWS = 60_000
@@ -71,19 +72,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
     what chance gives among so many terms. Without toxic or clean labels, or
     without such a term, every text gets the share of toxic labels as its score.
     """
+    shared_dir(docs.sparkSession)
     known = bounded_sample(labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic"),
                            "doc_id", rows, "toxic")
     toxic, total = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     prior = (toxic + 1) / (total + 2)
-    n_toxic, n_clean = toxic + 2.0, total - toxic + 2.0
     counts = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("toxic", "text")
               .mapInArrow(_term_counts, "term long, toxic long, clean long")
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where("toxic + clean > 1"))
-    odds = lambda n, of: F.log((F.col(n) + 1) / (of - F.least(F.col(n) + 1, F.lit(of - 0.5))))
-    scored = (counts.withColumn("score", odds("toxic", n_toxic) - odds("clean", n_clean))
+              .where("toxic + clean > 1")).checkpoint()
+    seen, *held = counts.agg(F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in ("toxic", "clean")]).first()
+    odds = lambda c, total: F.log((F.col(c) + 1) / (total + 1 - F.col(c)))
+    scored = (counts.withColumn("score", odds("toxic", held[0]) - odds("clean", held[1]))
               .withColumn("z", F.col("score") / F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))))
-    seen = scored.agg(F.count("*")).first()[0]
     least = np.sqrt(2 * np.log(max(seen, 2))) * 0.8
     kept = scored.where((F.col("z") >= least) & (F.col("score") > 1)).orderBy(F.desc("z"), "term").limit(most_terms).toPandas()
     if kept.empty:
@@ -92,7 +93,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
     order = np.argsort(terms)
     scores = kept["score"].to_numpy(float)[order]
     # The chance that a word of a clean document is the term, at some hundred words a document.
-    chances = (kept["clean"].to_numpy(float)[order] + 0.1) / (n_clean * 300)
+    chances = (kept["clean"].to_numpy(float)[order] + 0.1) / ((total - toxic + 2) * 300)
     decay = _decay(chances, scores, cost)
     return ToxicityModel(terms[order], scores, decay, 1 - np.exp(-decay * cost), prior)
 
