@@ -121,7 +121,7 @@ def with_geohash(df: DataFrame, lat: str, lon: str, out: str,
 
 def geohash_is_valid(hash_text: Column) -> Column:
     """1 to 12 characters, all from the geohash alphabet."""
-    return F.coalesce(hash_text.rlike(r"^[0-9b-hjkmnp-z]{1,12}$"), F.lit(False))
+    return F.coalesce(hash_text.rlike(r"^[0-9b-hjkmnp-z]{1,12}\z"), F.lit(False))
 
 
 def geohash_to_code(hash_text: Column) -> Column:

@@ -30,13 +30,13 @@ def project_sensor_records(spark: SparkSession, logger_dir: str) -> DataFrame:
 
 
 def batch_convert_run_files(spark: SparkSession, logger_dir: str, survey: DataFrame, out_dir: str,
-                            chunk: int = sinks.DEFAULT_CHUNK) -> DataFrame:
+                            chunk: int | None = None) -> DataFrame:
     """Every run file in a folder as one JSON array of track-matched records.
 
     Objects are keyed by the file's header names with each value the trimmed
     text as a JSON string, plus TrackKm and TrackName ('NULL' when
-    unmatched). Arrays are written one text file per run file (and chunk of
-    `chunk` rows, for very large files). Returns file_name, n_records, json.
+    unmatched). Arrays are written one text file per run file, or per `chunk`
+    rows of it. Returns file_name, n_records, json.
     """
     rows = files.number_file_rows(spark, logger_dir, name_pattern=files.RUN_FILE_PATTERN)
     header = [c for c in rows.columns if c not in ("file_name", "seq")]
@@ -72,18 +72,18 @@ def write_json_chunks(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def write_json_array(spark: SparkSession, tables_dir: str, out_dir: str,
-                     chunk: int = sinks.DEFAULT_CHUNK) -> DataFrame:
-    """Each logger file's rows as JSON arrays of `chunk` rows, in row order,
-    written one text file per file and chunk."""
+                     chunk: int | None = None) -> DataFrame:
+    """Each logger file's rows as one JSON array, in row order, written as a text
+    file; with `chunk`, as arrays of at most that many rows."""
     readings = table(spark, tables_dir, "logger_readings")
-    docs = records.records_to_json(readings, ["file_name", "row_no"])
+    docs = records.records_to_json(readings, ["file_name", "row_no"], trim=False)
     arrays = sinks.json_arrays(docs, chunk=chunk)
     sinks.write_text_files(arrays, out_dir, ["file_name", "chunk_no"])
     return arrays.select("file_name", "chunk_no", "n_records", "json")
 
 
 def write_json_envelope(spark: SparkSession, tables_dir: str, out_dir: str,
-                        chunk: int = sinks.DEFAULT_CHUNK) -> DataFrame:
+                        chunk: int | None = None) -> DataFrame:
     """Each file's UTC-labelled readings in a {"data":[{"0":{...},...}]}
     envelope keyed by 0-based row position, one text file per file."""
     labelled = clock.label_utc_time(clock.join_clock(

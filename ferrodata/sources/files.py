@@ -237,6 +237,7 @@ def scan_wiki_pages(spark: SparkSession, path: str) -> DataFrame:
         T.StructField("id", T.LongType()), T.StructField("redirect", T.StringType()),
         T.StructField("revision", revision)])
     pages = (spark.read.option("rowTag", "page").option("nullValue", "\u0000")
+             .option("ignoreSurroundingSpaces", "false")
              .schema(schema).xml(path))
     text = F.col("revision.text")
     return pages.select(F.col("id").alias("page_id"), F.col("revision.id").alias("revision_id"),

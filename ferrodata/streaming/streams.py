@@ -212,7 +212,7 @@ def start_match_accuracy(spark: SparkSession, in_dir: str, index: DataFrame, out
 def start_spool(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
     """Land every raw line (empty lines included) into text files, one set per trigger."""
-    lines = spark.readStream.option("recursiveFileLookup", "true").text(in_dir)
+    lines = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").text(in_dir)
     return _trigger(lines.writeStream.format("text").option("path", out_dir)
                     .option("checkpointLocation", checkpoint), trigger).start()
 
@@ -221,7 +221,8 @@ def start_lines(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                 options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
     """A checkpointed line stream from a folder (fmt 'text') or a feed the
     user names (e.g. fmt 'socket' with host and port options), stored as Parquet."""
-    reader = spark.readStream.format(fmt).options(**(options or {}))
+    defaults = {"lineSep": "\n"} if fmt == "text" else {}
+    reader = spark.readStream.format(fmt).options(**{**defaults, **(options or {})})
     lines = reader.load(source) if fmt == "text" else reader.load()
     return _trigger(lines.select("value").writeStream.format("parquet").option("path", out_dir)
                     .option("checkpointLocation", checkpoint), trigger).start()

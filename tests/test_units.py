@@ -255,3 +255,32 @@ def test_json_schema_paths_kinds_and_corrupt_lines(spark):
         "a": ("number|string", 2), "gps": ("object", 2), "gps.lat": ("number", 1),
         "gps.deep": ("object", 1), "gps.deep.x": ("boolean", 1), "b": ("array", 1), "c": ("null", 1),
         "_corrupt": ("string", 1)}
+
+
+def test_json_schema_of_deeply_nested_object(spark):
+    from ferrodata.operators.records import infer_json_schema
+
+    line = '{"a":' * 40 + "1" + "}" * 40
+    assert infer_json_schema(spark.createDataFrame([(line,)], "value string")).count() == 40
+
+
+def test_json_array_keeps_padding_microseconds_and_whole_files(spark):
+    import json
+
+    from ferrodata.operators.records import records_to_json
+    from ferrodata.sources.sinks import json_arrays
+
+    rows = spark.sql("select 'f' file_name, id row_no, 'In  ' direction, timestamp'2020-01-02 03:04:05.123456' at from range(5)")
+    docs = records_to_json(rows, ["file_name", "row_no"], trim=False)
+    whole = json_arrays(docs).collect()
+    assert len(whole) == 1 and len(json_arrays(docs, chunk=2).collect()) == 3
+    values = json.loads(whole[0].json)
+    assert [v["row_no"] for v in values] == [0, 1, 2, 3, 4]
+    assert values[0]["direction"] == "In  " and "05.123456" in values[0]["at"]
+
+
+def test_integer_tokens_do_not_end_in_a_return(spark):
+    from ferrodata.operators.ordered_codes import INTEGER_TOKEN
+
+    found = spark.createDataFrame([("12",), ("12\r",)], "t string").where(f"t rlike r'{INTEGER_TOKEN}'")
+    assert found.count() == 1
