@@ -26,6 +26,7 @@ from ferrodata.llm.words import mixed, pieces, split_words
 EXACT_LANES = 8
 COUNT_LANES = 128
 WINDOW = 8
+PIECE_BYTES = 1 << 18
 _BREAKS = np.zeros(256, bool)
 _BREAKS[10] = True
 _SALTS = np.random.default_rng(31).integers(1, 2**63, EXACT_LANES, dtype=np.uint64)
@@ -34,7 +35,7 @@ _SALTS = np.random.default_rng(31).integers(1, 2**63, EXACT_LANES, dtype=np.uint
 def vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The exact lanes (64 bits) and count lanes (16 bits) of each text."""
     exact, counts = [np.zeros((0, EXACT_LANES), np.uint64)], [np.zeros((0, COUNT_LANES), np.int16)]
-    for _, data, offsets in pieces(column):
+    for _, data, offsets in pieces(column, PIECE_BYTES):
         n = len(offsets) - 1
         found = split_words(data, offsets, _BREAKS)
         bounds = np.searchsorted(found.rows, np.arange(n + 1))
