@@ -159,7 +159,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
     slots = (spark.range(0, shards, 1, min(shards, 10_000))
              .mapInArrow(_slots(shards, shard_slots, totals, np.maximum(blocks, 1), seed),
                          "shard long, slot long, source_no long, block long, pass long"))
-    pieces = slots.join(held, ["source_no", "block"]).select("shard", "slot", "doc_id", "first", "words", "pass")
+    # Spark takes the slots for as small as the range they come from; they grow with the input, so both sides shuffle.
+    pieces = slots.hint("merge").join(held, ["source_no", "block"]).select("shard", "slot", "doc_id", "first", "words", "pass")
     return sized.drop("source_no"), pieces
 
 
