@@ -37,6 +37,8 @@ PERCENT = 80
 FREQUENT_SHINGLES = 1 << 18
 # Sets whose copies a task leaves out of the index; more copies only cost time.
 SETS_REMEMBERED = 200_000
+# Index entries that a task hands over in one batch.
+ENTRIES_AT_ONCE = 1 << 17
 # Each step doubles how far a set may be from its strongest hub; hubs farther off stay apart.
 HUB_STEPS = 3
 # Sets compared around a hub in one piece; larger clusters are cut, each piece with the hub.
@@ -81,19 +83,20 @@ def frequent_shingles(docs: DataFrame, width: int, most: int) -> np.ndarray:
 
     def count(batches):
         for batch in batches:
-            found = list(_sets(batch.column(0), width))
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True) if found else ([], np.zeros(0))
-            keep = np.flatnonzero(counts > 1)
-            if len(keep) > most:
-                keep = keep[np.argpartition(counts[keep], -most)[-most:]]
-            if len(keep):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[keep].view(np.int64)), pa.array(counts[keep].astype(np.int64))],
-                    ["shingle", "documents"])
+            found = np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column(0), width)])
+            found.sort()
+            # Every shingle once less than it occurs, so only those that repeat.
+            hashes, again = np.unique(found[1:][found[1:] == found[:-1]], return_counts=True)
+            if len(hashes) > most:
+                keep = np.argpartition(again, -most)[-most:]
+                hashes, again = hashes[keep], again[keep]
+            if len(hashes):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(again.astype(np.int64) + 1)],
+                                                 ["shingle", "documents"])
 
     rows = (docs.select("text").mapInArrow(count, "shingle long, documents long")
             .groupBy("shingle").agg(F.sum("documents").alias("documents"))
-            .orderBy(F.desc("documents"), "shingle").limit(most).toPandas())
+            .orderBy(F.desc("documents"), "shingle").limit(most).select("shingle").toPandas())
     return rows["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
 
 
@@ -102,11 +105,16 @@ def _prefixes(width: int, percent: int, frequent: np.ndarray):
     order = np.argsort(frequent)
     known = frequent[order]
 
+    def entries(columns: list[list[np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns],
+                                          ["shingle", "doc_id", "size", "place"])
+
     def run(batches):
         seen: set[bytes] = set()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             out: list[list[np.ndarray]] = [[], [], [], []]
+            held = 0
             for row, found in enumerate(_sets(batch.column(1), width)):
                 n = len(found)
                 key = _key(found)
@@ -124,9 +132,12 @@ def _prefixes(width: int, percent: int, frequent: np.ndarray):
                         prefix.view(np.int64), np.full(len(prefix), ids[row]),
                         np.full(len(prefix), n, np.int32), np.arange(len(prefix), dtype=np.int32))):
                     column.append(values)
-            if out[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out],
-                                                 ["shingle", "doc_id", "size", "place"])
+                held += len(prefix)
+                if held >= ENTRIES_AT_ONCE:
+                    yield entries(out)
+                    out, held = [[], [], [], []], 0
+            if held:
+                yield entries(out)
 
     return run
 
