@@ -154,6 +154,7 @@ def test_blind_search_equals_plain_set_algebra(spark):
 
     assert docs(bi.search_keyword(index, bi.search_token(keys, "from"))) == ["d2", "d:1"]
     assert docs(bi.search_keyword(index, bi.search_token(keys, "unknown"))) == []
+    assert docs(bi.search_keyword(index, bi.search_token(keys, " "))) == []
     wrong = bi.IndexKeys.generate()
     assert docs(bi.search_keyword(index, bi.search_token(wrong, "from"))) == []
     terms = ["with", "from"]
