@@ -72,8 +72,7 @@ def match_to_cells(readings: DataFrame, index: DataFrame, lat: str = "gps_lat",
 
     Every input row gives exactly one output row. `broadcast_index` forces
     the join strategy; by default the index is broadcast when its row count
-    is at most `broadcast_max_rows`. Streaming callers pass True: the index
-    is static and fixed in size.
+    is at most `broadcast_max_rows`.
     """
     coded = geo.with_geohash_code(readings, lat, lon, "_cell_code", geo.CELL_PRECISION)
     if broadcast_index is None:

@@ -48,6 +48,11 @@ def distinct_postings(corpus: DataFrame) -> DataFrame:
     return per_file.distinct().select("term", "doc_id")
 
 
+def documents(corpus: DataFrame) -> DataFrame:
+    """Distinct doc_id of the corpus, documents without tokens included."""
+    return corpus.select(doc_id(F.col("path")).alias("doc_id")).distinct()
+
+
 def inverted_index(postings: DataFrame) -> DataFrame:
     """One row per term: n_docs and docs, its documents in code-point order."""
     return (postings.groupBy("term")

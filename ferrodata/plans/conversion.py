@@ -17,7 +17,7 @@ def project_sensor_records(spark: SparkSession, logger_dir: str) -> DataFrame:
     """Logger rows as sensor-feed records: recorded km and name dropped,
     direction padding kept, one trailing '.' removed from LATACC's text."""
     raw = (spark.read.option("header", "true").option("recursiveFileLookup", "true")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("pathGlobFilter", files.RUN_FILE_GLOB).option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .csv(logger_dir).select("*", "_metadata"))
     raw = raw.where(F.col("_metadata.file_name").rlike(files.RUN_FILE_PATTERN))
     named = raw.withColumn("file_name", F.col("_metadata.file_name")).drop("_metadata")
@@ -38,7 +38,7 @@ def batch_convert_run_files(spark: SparkSession, logger_dir: str, survey: DataFr
     unmatched). Arrays are written one text file per run file, or per `chunk`
     rows of it. Returns file_name, n_records, json.
     """
-    rows = files.number_file_rows(spark, logger_dir, name_pattern=files.RUN_FILE_PATTERN)
+    rows = files.number_file_rows(spark, logger_dir, files.RUN_FILE_GLOB, name_pattern=files.RUN_FILE_PATTERN)
     header = [c for c in rows.columns if c not in ("file_name", "seq")]
     typed = rows.withColumn("_lat", F.col("gps_lat").try_cast("double")).withColumn(
         "_lon", F.col("gps_lon").try_cast("double"))
@@ -106,9 +106,8 @@ def sql_over_rides(spark: SparkSession, tables_dir: str, track: int = 18,
 
 
 def write_query_result(spark: SparkSession, tables_dir: str, out_dir: str, track: int = 18) -> DataFrame:
-    """Save the ride track-filter result (overwrite; twice leaves one copy)."""
+    """Save the ride track-filter result in place of any earlier copy."""
     result = sql_over_rides(spark, tables_dir, track).select("file_name", "row_no", "track", "speed")
-    sinks.save_result(result, out_dir)
     return sinks.save_result(result, out_dir)
 
 
@@ -130,8 +129,6 @@ def write_document_store(spark: SparkSession, tables_dir: str, store: str, batch
     part = F.pmod(F.xxhash64("file_name"), F.lit(batches))
     for b in range(batches):
         sinks.append_batch(rows.where(part == b), store, b, fmt)
-    # A retried batch: written again, it replaces its own folder.
-    sinks.append_batch(rows.where(part == 0), store, 0, fmt)
     return sinks.read_store(spark, store, fmt)
 
 

@@ -67,7 +67,8 @@ def number_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bi.postings_with_all(search.distinct_postings(_corpus(spark, tables_dir)))
+    corpus = _corpus(spark, tables_dir)
+    return bi.postings_with_all(search.distinct_postings(corpus), search.documents(corpus))
 
 
 def build_blind_index(spark: SparkSession, tables_dir: str, keys: bi.IndexKeys | None = None) -> DataFrame:
@@ -128,7 +129,7 @@ def search_boolean(spark: SparkSession, tables_dir: str, formula=EXAMPLE_FORMULA
 
 def _folder_postings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     corpus = files.scan_corpus(spark, corpus_dir).select("path", "text")
-    return bi.postings_with_all(search.distinct_postings(corpus))
+    return bi.postings_with_all(search.distinct_postings(corpus), search.documents(corpus))
 
 
 def keyword_search_job(spark: SparkSession, corpus_dir: str, term: str, keys: bi.IndexKeys,

@@ -19,6 +19,8 @@ from ferrodata.operators.search import lines
 
 # A logger run file name holds a match of this pattern (case-sensitive).
 RUN_FILE_PATTERN = r"[0-9]{1,4}_(.*?)_(.*?)_ALLOUT(.*?).CSV"
+# A path glob that lets all such files through, so that no other file is listed or gives the header.
+RUN_FILE_GLOB = "*[0-9]_*_*_ALLOUT*?CSV*"
 
 
 def encode_file_name(name: str) -> str:
@@ -150,7 +152,7 @@ def scan_run_files(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the CSV files whose names hold a logger run pattern, with the
     name's three groups. Other files in the folder are never read."""
     raw = (spark.read.option("header", "true").option("recursiveFileLookup", "true")
-           .option("inferSchema", "false").csv(root).select("*", "_metadata"))
+           .option("pathGlobFilter", RUN_FILE_GLOB).option("inferSchema", "false").csv(root).select("*", "_metadata"))
     named = _with_file_name(raw)
     pattern = RUN_FILE_PATTERN
     kept = named.where(F.col("file_name").rlike(pattern))
@@ -194,20 +196,26 @@ def number_file_rows(spark: SparkSession, root: str, glob: str | None = None,
 def scan_header_csv(spark: SparkSession, root: str) -> DataFrame:
     """CSV files of any layout as (file_name, line, fields): each data line as
     a map from its file's header names to trimmed text, zipped so the shorter
-    of header and row decides. Values are never cast.
+    of header and row decides. Values are never cast. A value in double quotes
+    may hold commas and doubled quotes, but no line break.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True).select(
         "value", "_metadata")
     named = _with_file_name(raw)
-    rows = named.select("file_name", F.posexplode(
-        F.split(F.regexp_replace("value", "\\r?\\n\\z", ""), "\\r?\\n", -1)).alias("line_no", "line"))
-    split = F.transform(F.split(F.col("line"), ",", -1), lambda v: F.trim(v))
-    header = rows.where(F.col("line_no") == 0).select("file_name", split.alias("names"))
-    data = rows.where(F.col("line_no") > 0).select("file_name", "line_no", split.alias("vals"))
-    joined = data.join(header, "file_name")
+    rows = named.select("file_name", F.split(F.regexp_replace("value", "\\r?\\n\\z", ""), "\\r?\\n", -1).alias("rows"))
+    data = rows.select("file_name", _csv_values(F.col("rows")[0]).alias("names"),
+                       F.posexplode(F.slice("rows", 2, F.size("rows"))).alias("line_index", "line"))
+    data = data.withColumn("vals", _csv_values(F.col("line")))
     n = F.least(F.size("names"), F.size("vals"))
     fields = F.map_from_arrays(F.slice("names", 1, n), F.slice("vals", 1, n))
-    return joined.select("file_name", (F.col("line_no") - 1).alias("line_index"), fields.alias("fields"))
+    return data.select("file_name", "line_index", fields.alias("fields"))
+
+
+def _csv_values(line: Column) -> Column:
+    """The trimmed values of one CSV line, without their quotes."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',\s*("(?:[^"]++|"")*+"|[^,]*)'), 1)
+    return F.transform(found, lambda v: F.trim(F.when(
+        v.rlike(r'(?s)^".*"\z'), F.replace(F.regexp_replace(v, r'^"|"\z', ""), F.lit('""'), F.lit('"'))).otherwise(v)))
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

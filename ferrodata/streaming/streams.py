@@ -61,7 +61,7 @@ def classify_sensor_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
     shaped = lines.withColumn("_v", v)
     _, pos_status, lat, lon = records.position_columns(F.col("_v"))
     shaped = shaped.withColumn("lat", lat).withColumn("lon", lon).withColumn("_pos", pos_status)
-    matched = matching.match_to_cells(shaped, index, lat="lat", lon="lon", broadcast_index=True)
+    matched = matching.match_to_cells(shaped, index, lat="lat", lon="lon")
     status = (F.when(records.is_blank(F.col("value")), F.lit("empty"))
               .when(F.col("_pos") == "malformed", F.lit("malformed"))
               .when(F.col("_pos") != "ok", F.lit("no_fix"))
@@ -132,11 +132,15 @@ def _batch_time(spark: SparkSession, marker_dir: str, batch_id: int) -> str:
     """
     path = os.path.join(marker_dir, str(batch_id))
     try:
-        return spark.read.text(path).first()[0]
+        marker = spark.read.text(path).first()
     except AnalysisException:
-        stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H-%M-%S-%fZ")
-        spark.createDataFrame([(stamp,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-        return stamp
+        marker = None
+    # A marker without a line is left by a run that was stopped while writing it.
+    if marker:
+        return marker[0]
+    stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H-%M-%S-%fZ")
+    spark.createDataFrame([(stamp,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    return stamp
 
 
 def start_match_csv(spark: SparkSession, in_dir: str, index: DataFrame, lake_dir: str, checkpoint: str,
@@ -144,7 +148,7 @@ def start_match_csv(spark: SparkSession, in_dir: str, index: DataFrame, lake_dir
     """New logger CSV files, matched; each micro-batch is written to its own
     lake folder named by the batch's processing time."""
     rows = logger_stream(spark, in_dir, schema)
-    matched = matching.match_to_cells(rows, index, broadcast_index=True)
+    matched = matching.match_to_cells(rows, index)
     out = matched.select(*matching.MATCH_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -197,7 +201,7 @@ def start_match_accuracy(spark: SparkSession, in_dir: str, index: DataFrame, out
     """Per-file matched and wrong counts kept in streaming state; after every
     batch the current counts replace the result table."""
     rows = logger_stream(spark, in_dir, schema)
-    matched = matching.match_to_cells(rows, index, broadcast_index=True)
+    matched = matching.match_to_cells(rows, index)
     counts = matched.groupBy("file_name").agg(
         F.count_if(accuracy.is_matched()).alias("matched"), F.count_if(accuracy.is_wrong()).alias("wrong"))
 

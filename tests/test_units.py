@@ -138,14 +138,15 @@ def test_hmac_matches_python(spark):
 # Made-up documents for the search tests; ids hold ':' and the same base
 # name appears in two folders.
 CORPUS = [("/a/d:1", "from with x"), ("/b/d:1", "Le"), ("/a/d2", "from  y\nthis"), ("/b/d3", "with this"),
-          ("/c/d4", "nothing here\r\n"), ("/c/d5", "From, with")]
+          ("/c/d4", "nothing here\r\n"), ("/c/d5", "From, with"), ("/c/empty", "")]
 
 
 def test_blind_search_equals_plain_set_algebra(spark):
     corpus = spark.createDataFrame(CORPUS, "path string, text string")
     postings = search.distinct_postings(corpus)
     keys = bi.IndexKeys.generate()
-    allp = bi.postings_with_all(postings)
+    everyone = search.documents(corpus)
+    allp = bi.postings_with_all(postings, everyone)
     index = bi.build_blind_index(allp, keys).cache()
     xtags = bi.build_cross_tags(allp, keys).cache()
 
@@ -166,7 +167,10 @@ def test_blind_search_equals_plain_set_algebra(spark):
     for f in formulas:
         blind = bi.search_boolean(index, xtags, f, lambda t: bi.search_token(keys, t),
                                   lambda t: bi.cross_token(keys, t))
-        assert docs(blind) == docs(bi.plain_boolean(postings, f)), f
+        assert docs(blind) == docs(bi.plain_boolean(postings, everyone, f)), f
+    no_from = bi.search_boolean(index, xtags, ("not", "from"), lambda t: bi.search_token(keys, t),
+                                lambda t: bi.cross_token(keys, t))
+    assert docs(no_from) == ["d3", "d4", "d5", "empty"]
 
 
 def test_range_codes_order_decode_and_exact_bounds(spark):
@@ -285,3 +289,40 @@ def test_integer_tokens_do_not_end_in_a_return(spark):
 
     found = spark.createDataFrame([("12",), ("12\r",)], "t string").where(f"t rlike r'{INTEGER_TOKEN}'")
     assert found.count() == 1
+
+
+def test_stored_codes_reject_another_key(spark, scratch):
+    from ferrodata.plans import ranges
+    spark.createDataFrame([("p", 0, "12")], "path string, line_no long, line string").write.parquet(
+        f"{scratch}/number_lines.parquet")
+    right, wrong = b"a" * 32, b"b" * 32
+    assert ranges.decode_ordered_column(spark, scratch, right, f"{scratch}/codes").first()["value"] == 12
+    with pytest.raises(ValueError):
+        ranges.stored_codes(spark, f"{scratch}/codes", oc.build_range_key(spark, 12, 12, wrong))
+
+
+def test_other_files_in_the_folder_change_no_run_file(spark, scratch):
+    # Both files are made up for the test; the clock log is the larger one.
+    with open(f"{scratch}/731_20190304_0612_KRTE_ALLOUTE.CSV", "w") as out:
+        out.write("row_no,kmh\n1,60\n2,61\n")
+    with open(f"{scratch}/731_20190304_0612_gpsCL.CSV", "w") as out:
+        out.write("SomatTime,x\n" + "1,2\n" * 5000)
+    rows = files.scan_run_files(spark, scratch).orderBy("row_no").collect()
+    assert [(r.row_no, r.kmh, r.name_date, r.name_suffix) for r in rows] == [
+        ("1", "60", "20190304", "E"), ("2", "61", "20190304", "E")]
+
+
+def test_header_csv_reads_quotes_and_equal_base_names(spark, scratch):
+    for folder, text in [("a", 'x,y\n"p,q", r \n,"say ""hi"""\n'), ("b", "z\n1,2\n")]:
+        os.makedirs(f"{scratch}/{folder}")
+        with open(f"{scratch}/{folder}/f.csv", "w") as out:
+            out.write(text)
+    rows = sorted((r.line_index, sorted(r.fields.items())) for r in files.scan_header_csv(spark, scratch).collect())
+    assert rows == [(0, [("x", "p,q"), ("y", "r")]), (0, [("z", "1")]), (1, [("x", ""), ("y", 'say "hi"')])]
+
+
+def test_a_batch_written_again_replaces_itself(spark, scratch):
+    from ferrodata.sources import sinks
+    for batch in (0, 1, 0):
+        sinks.append_batch(spark.range(3), f"{scratch}/store", batch)
+    assert sinks.read_store(spark, f"{scratch}/store").count() == 6
