@@ -182,7 +182,9 @@ def _cross_pairs(percent: int):
             keep = ((label[one] != label[two]) & (cluster[one] != cluster[two]) & (~seeks[two] | (one < two))
                     & ((side[one] != side[two]) | (side[one] == 2)))
             one, two = one[keep], two[keep]
-            most = np.minimum(before[one], before[two]) + np.minimum(ahead[one], ahead[two])
+            # A common shingle is in both prefixes, or behind the prefix that ends first in the global order.
+            behind = -(-np.maximum(size[one], size[two]) * percent // 100) - 1
+            most = np.minimum(before[one], before[two]) + np.minimum(ahead[one], ahead[two]) + behind
             keep = most * (100 + percent) >= _least_overlap(percent, size[one], size[two])
             one, two = one[keep], two[keep]
             swap = node[one] > node[two]
@@ -317,14 +319,12 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                                "shingle long, doc_id long, size int, place int")
     met = (entries.withColumn("total", F.count("*").over(Window.partitionBy("shingle")))
            .where("total > 1").drop("total"))
-    # Only shingles that other prefixes hold too can be common. `before` counts those ahead of this
-    # one in the prefix, `ahead` how many shingles can be common from this one on.
+    # Only shingles that other prefixes hold too can be in both prefixes of a pair. `before` counts
+    # those ahead of this one in the prefix, `ahead` those from this one on.
     of_set = Window.partitionBy("node")
-    rest = F.ceil(F.col("size") * percent / 100) - 1
     lists = (met.join(nodes, "doc_id").drop("doc_id").distinct()
              .withColumn("before", F.row_number().over(of_set.orderBy("place")) - 1)
-             .withColumn("ahead", F.count("*").over(of_set) - F.col("before") + rest)
-             .where((F.col("before") + F.col("ahead")) * 100 >= F.col("size") * percent)
+             .withColumn("ahead", F.count("*").over(of_set) - F.col("before"))
              .select("shingle", "node", "size", "before", "ahead").checkpoint())
     labels = _near_hubs(lists, docs, width, percent).checkpoint()
 

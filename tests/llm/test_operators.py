@@ -50,7 +50,7 @@ def test_repeated_passages_match_brute_force(docs):
             assert (r.n_words, r.n_removed, r.kept_text) == want[r.doc_id]
 
 
-def test_similar_groups_match_brute_force(docs):
+def assert_groups_match_brute_force(docs):
     sets = {}
     for r in docs.where("doc_id is not null").collect():
         found = (r.text or "").lower().split()
@@ -68,6 +68,21 @@ def test_similar_groups_match_brute_force(docs):
         assert r.doc_id is None or r.n_shingles == len(sets[r.doc_id])
 
 
+def test_similar_groups_match_brute_force(docs):
+    assert_groups_match_brute_force(docs)
+
+
+def test_near_copies_of_different_length_with_different_hubs(spark):
+    texts = []
+    for k in range(0, 60, 10):
+        short, origin = words(100 + k, 165), words(101 + k, 400)
+        # The longer copy quotes a passage of `origin`, whose own near copies lack that passage.
+        texts += [short, short + words(102 + k, 9) + origin[:30], origin]
+        texts += [origin[30:] + words(103 + k + n, 10) for n in range(4)]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    assert_groups_match_brute_force(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = {r.node: r.component for r in connected_components(links).collect()}
