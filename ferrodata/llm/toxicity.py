@@ -39,16 +39,19 @@ class ToxicityModel(NamedTuple):
 
 
 def _term_counts(batches):
+    """Documents of either kind that hold each term, and its uses in clean ones; the null term stands for all words."""
     for batch in batches:
         toxic = batch.column(0).to_numpy(zero_copy_only=False)
         for first, data, offsets in pieces(batch.column(1)):
             words = split_words(data, offsets, NOT_ALPHANUMERIC, lower=True)
-            pairs = np.unique(np.rec.fromarrays([words.hashes.view(np.int64), words.rows]))
+            pairs, uses = np.unique(np.rec.fromarrays([words.hashes.view(np.int64), words.rows]), return_counts=True)
             label = toxic[first + pairs.f1].astype(np.int64)
             terms, at = np.unique(pairs.f0, return_inverse=True)
+            sums = [np.bincount(at, x, len(terms)).astype(np.int64) for x in (label, 1 - label, uses * (1 - label))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(terms), pa.array(np.bincount(at, label, len(terms)).astype(np.int64)),
-                 pa.array(np.bincount(at, 1 - label, len(terms)).astype(np.int64))], ["term", "toxic", "clean"])
+                [pa.array([*terms.tolist(), None], pa.int64()),
+                 *[pa.array(np.append(x, total)) for x, total in zip(sums, (0, 0, sums[2].sum()))]],
+                ["term", "toxic", "clean", "uses"])
 
 
 def _decay(chances: np.ndarray, scores: np.ndarray, cost: float) -> float:
@@ -78,12 +81,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
     toxic, total = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     prior = (toxic + 1) / (total + 2)
     counts = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("toxic", "text")
-              .mapInArrow(_term_counts, "term long, toxic long, clean long")
-              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where("toxic + clean > 1")).checkpoint()
-    seen, *held = counts.agg(F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in ("toxic", "clean")]).first()
+              .mapInArrow(_term_counts, "term long, toxic long, clean long, uses long")
+              .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("toxic", "clean", "uses")])
+              .where("toxic + clean > 1 or term is null")).checkpoint()
+    seen, clean_words, *held = counts.agg(
+        F.count("term"), F.max(F.when(F.col("term").isNull(), F.col("uses"))),
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("toxic", "clean")]).first()
     odds = lambda c, total: F.log((F.col(c) + 1) / (total + 1 - F.col(c)))
-    scored = (counts.withColumn("score", odds("toxic", held[0]) - odds("clean", held[1]))
+    scored = (counts.where("term is not null").withColumn("score", odds("toxic", held[0]) - odds("clean", held[1]))
               .withColumn("z", F.col("score") / F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))))
     least = np.sqrt(2 * np.log(max(seen, 2))) * 0.8
     kept = scored.where((F.col("z") >= least) & (F.col("score") > 1)).orderBy(F.desc("z"), "term").limit(most_terms).toPandas()
@@ -92,8 +97,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
     terms = kept["term"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(terms)
     scores = kept["score"].to_numpy(float)[order]
-    # The chance that a word of a clean document is the term, at some hundred words a document.
-    chances = (kept["clean"].to_numpy(float)[order] + 0.1) / ((total - toxic + 2) * 300)
+    # The chance that a word of a clean document is the term.
+    chances = (kept["uses"].to_numpy(float)[order] + 0.1) / (clean_words + 1)
     decay = _decay(chances, scores, cost)
     return ToxicityModel(terms[order], scores, decay, 1 - np.exp(-decay * cost), prior)
 

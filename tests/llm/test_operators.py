@@ -182,6 +182,16 @@ def test_segments_join_only_when_it_pays():
     assert toxicity.segments(np.array([0, 3, 90]), scores, 0.3) == [(0, 3, pytest.approx(9.4)), (90, 90, pytest.approx(5))]
 
 
+def test_toxic_terms_are_weighed_by_the_words_of_clean_texts(spark):
+    # Made-up texts: 100 short toxic ones, and 200 clean ones of 2,000 words, 10 of them with the term.
+    rows = [(i, "the sun blargh", 1) for i in range(100)]
+    rows += [(i, "the sun " * 1000 + "blargh" * (i < 110), 0) for i in range(100, 300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(df, df)
+    want = toxicity._decay(np.array([10 / 400_010]), model.scores, toxicity.WORD_COST)
+    assert len(model.terms) == 1 and model.decay == pytest.approx(want, rel=0.01)
+
+
 def test_classifiers_on_held_out_rows(spark):
     random = np.random.default_rng(5)
     plain = lambda: " ".join(random.choice(["the", "sun", "rises", "over", "green", "hills", "today"], 40))
