@@ -19,8 +19,11 @@ from ferrodata.llm import toxicity as tox
 from ferrodata.llm.mixing import mix_sources
 from ferrodata.llm.neighbours import nearest_vectors
 from ferrodata.llm.repeated_passages import remove_repeated_passages
+from ferrodata.llm.resampling import resample
 from ferrodata.llm.sampling import fold
+from ferrodata.llm.simhash import near_copies
 from ferrodata.llm.similar_documents import similar_groups
+from ferrodata.llm.vector_codes import codebook_digest, encode_vectors, with_label_error
 from ferrodata.session import table
 
 
@@ -86,3 +89,22 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
     return (sizes.join(taken, "doc_id", "left")
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code every usable embedding in four bytes; give its error, that of its label, and a digest of the codebooks."""
+    coded, codebooks = encode_vectors(table(spark, tables_dir, "embeddings"))
+    return with_label_error(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, likelier the more they resemble the benchmark texts."""
+    return resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose fingerprints differ in at most two bits."""
+    found = near_copies(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
