@@ -1,4 +1,4 @@
-"""Connected components of a link table, on Spark throughout."""
+"""Connected components of a link table, and groups looked up by key, on Spark throughout."""
 
 from __future__ import annotations
 
@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from ferrodata.session import shared_dir
 
 
+# A key with more than this share of all rows is looked up by broadcast; there are at most 1,000.
+FREQUENT_SHARE = 0.001
+
+
+def look_up(rows: DataFrame, named: DataFrame, key: str, total: int) -> DataFrame:
+    """Add the columns of `named` to `rows`, by `key`, also if a few keys hold most of the rows.
+
+    `named` has one row for every key of `rows`, with `n`, the number of its rows;
+    `total` is the number of all rows. Rows with a frequent key stay where they are.
+    Both tables are read twice, so they should be stored.
+    """
+    frequent = F.broadcast(named.where(F.col("n") > total * FREQUENT_SHARE).drop("n"))
+    return rows.join(frequent, key).unionByName(
+        rows.join(frequent, key, "left_anti").join(named.drop("n"), key))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each node that has a link.
 

@@ -25,7 +25,10 @@ from pyspark.sql.functions import arrow_udf
 from ferrodata.llm.words import pieces, split_words, window_hashes
 
 WIDTH = 13
-BLOCK_WORDS = 2_000_000
+# Words whose repeats a task settles before it sends them on.
+BLOCK_WORDS = 500_000
+# Bytes of text whose windows meet in one part, about.
+PART_BYTES = 16 << 20
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -104,6 +107,8 @@ def _packed_windows(width: int, buckets: int):
                     held, size = ([], [], []), 0
         if size:
             yield from flush(*held)
+        # The worker lives on; what it no longer uses goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
     return run
 
@@ -157,7 +162,8 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     Returns one row per document that has any: doc_id and `places`, the first words
     of these windows as little-endian 32-bit numbers.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     buckets = 3 * parts
     packed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _packed_windows(width, buckets),

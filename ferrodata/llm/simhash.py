@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ferrodata.llm.components import connected_components
+from ferrodata.llm.components import connected_components, look_up
 from ferrodata.session import shared_dir
 
 WIDTH = 3
@@ -38,8 +38,6 @@ TEXT_BYTES_AT_ONCE = 1 << 20
 PAIRS_AT_ONCE = 1 << 20
 # Nodes that meet in one task, about.
 NODES_AT_ONCE = 500_000
-# A fingerprint with more than this share of all documents gets its group by broadcast; there are at most 1,000.
-FREQUENT_SHARE = 0.001
 
 
 def _shingles(text: bytes, width: int) -> Iterator[list[bytes]]:
@@ -184,12 +182,8 @@ def near_copies(docs: DataFrame, width: int = WIDTH, most_bits: int = MOST_BITS)
              .groupBy("task").applyInArrow(_links(masks, most_bits), "a long, b long"))
     groups = connected_components(links)
 
-    total = members.count()
     named = (nodes.join(groups, "node", "left")
              .select("bits", F.coalesce("component", "node").alias("component_id"), "n").checkpoint())
-    frequent = F.broadcast(named.where(F.col("n") > total * FREQUENT_SHARE).drop("n"))
-    known = members.where("doc_id is not null")
-    return (known.join(frequent, "bits")
-            .unionByName(known.join(frequent, "bits", "left_anti").join(named.drop("n"), "bits"))
+    return (look_up(members.where("doc_id is not null"), named, "bits", members.count())
             .unionByName(members.where("doc_id is null").withColumn("component_id", F.lit(None).cast("long")))
             .select("doc_id", "bits", "component_id"))

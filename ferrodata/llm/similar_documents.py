@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ferrodata.llm.components import connected_components
+from ferrodata.llm.components import connected_components, look_up
 from ferrodata.llm.words import mixed, pieces, shingle_sets
 from ferrodata.session import maybe_broadcast, shared_dir
 
@@ -45,7 +45,10 @@ HUB_STEPS = 3
 CLUSTER_PIECE = 4_096
 # Entries of an index list that are paired in one piece; longer lists are cut.
 LIST_PIECE = 20_000
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 500_000
+# Documents, or entries of index lists, that are compared in one task, about.
+ROWS_A_TASK = 20_000
+ENTRIES_A_TASK = 1_000_000
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -94,9 +97,19 @@ def frequent_shingles(docs: DataFrame, width: int, most: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(again.astype(np.int64) + 1)],
                                                  ["shingle", "documents"])
 
-    rows = (docs.select("text").mapInArrow(count, "shingle long, documents long")
-            .groupBy("shingle").agg(F.sum("documents").alias("documents"))
-            .orderBy(F.desc("documents"), "shingle").limit(most).select("shingle").toPandas())
+    counts = (docs.select("text").mapInArrow(count, "shingle long, documents long")
+              .groupBy("shingle").agg(F.sum("documents").alias("documents")).checkpoint())
+    # Find the count that at most `most` shingles reach before any is gathered.
+    level = F.floor(F.log2("documents") * 16)
+    total, least = 0, None
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect():
+        total += row.n
+        if total > most:
+            break
+        least = row.level
+    if least is None:
+        return np.zeros(0, np.uint64)
+    rows = counts.where(level >= least).orderBy(F.desc("documents"), "shingle").select("shingle").toPandas()
     return rows["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
 
 
@@ -285,8 +298,9 @@ def _near_hubs(lists: DataFrame, docs: DataFrame, width: int, percent: int) -> D
                .withColumn("cut", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")).select("node", "hub", name))
     centres = (hubs.withColumn("cut", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
                .select(F.col("hub").alias("node"), "hub", name))
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (docs.withColumnRenamed("doc_id", "node").join(maybe_broadcast(members.union(centres).checkpoint()), "node")
+    compared = members.union(centres).checkpoint()
+    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), compared.count() // ROWS_A_TASK)
+    return (docs.withColumnRenamed("doc_id", "node").join(maybe_broadcast(compared), "node")
             .groupBy(F.pmod(F.xxhash64("cluster"), F.lit(buckets)).alias("bucket"))
             .applyInArrow(_cluster_labels(width, percent), "node long, component long, cluster long"))
 
@@ -310,8 +324,9 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     members = (docs.withColumn("found", set_keys(width)("text"))
                .select("doc_id", "found.n_shingles", "found.key").checkpoint())
     full = members.where("n_shingles > 0 and doc_id is not null")
-    classes = full.groupBy("key").agg(F.min("doc_id").alias("node"))
-    nodes = full.join(classes, "key").select("doc_id", "node").distinct()
+    classes = full.groupBy("key").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).checkpoint()
+    total = members.count()
+    nodes = look_up(full, classes, "key", total).select("doc_id", "node").distinct()
 
     known = docs.where("doc_id is not null")
     frequent = frequent_shingles(known, width, FREQUENT_SHINGLES)
@@ -344,14 +359,14 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                          (F.least("mine", "other") * F.col("cuts") + F.greatest("mine", "other")).alias("piece"),
                          F.when(F.col("mine") == F.col("other"), 2).when(F.col("mine") < F.col("other"), 0)
                          .otherwise(1).alias("side")))
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), lists.count() // ENTRIES_A_TASK)
     cross = (pieces_of.groupBy(F.pmod(F.xxhash64("shingle", "piece"), F.lit(buckets)).alias("bucket"))
              .applyInArrow(_cross_pairs(percent), ", ".join(f"{c} long" for c in [*_PAIR, "met"])))
     links = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
         _similar_pairs(cross, docs, width, percent))
     groups = connected_components(links)
 
-    named = classes.join(groups, "node", "left").select("key", F.coalesce("component", "node").alias("component_id"))
-    return (members.join(named, "key", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
+    named = (classes.join(groups, "node", "left")
+             .select("key", F.coalesce("component", "node").alias("component_id"), "n").checkpoint())
+    alone = members.where("n_shingles = 0 or doc_id is null").withColumn("component_id", F.col("doc_id"))
+    return look_up(full, named, "key", total).unionByName(alone).select("doc_id", "n_shingles", "component_id")
