@@ -64,3 +64,38 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str],
         joined = joined.withColumn(name, F.col(f"_l_{name}") + F.col(f"_o_{name}"))
     drop = ["_slice"] + list(tmp.values()) + [f"_l_{n_}" for n_ in values] + [f"_o_{n_}" for n_ in values]
     return joined.drop(*drop)
+
+
+def with_latest_mark(rows: DataFrame, marks: DataFrame, group: str, order: str, mark: str,
+                     ties: list[str] | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Add to each row the last mark of its group that does not lie after it (an as-of join).
+
+    `marks` has the columns `group`, `order` and `mark`. A row before its group's
+    first mark gets that first mark; a row of a group without marks gets null.
+
+    Rows and marks are sorted together into slices as in `running_sums`, so a large
+    group is the work of many tasks. Each slice is then told the last mark of the
+    slices before it. `ties` are further columns of `rows` by which rows of equal
+    `order` may be dealt to different slices.
+    """
+    spark = rows.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    placed = marks.select(group, order, F.struct(F.col(order).alias("at"), F.col(mark).alias("mark")).alias("_mark"),
+                          F.lit(0).alias("_kind"))
+    both = rows.withColumn("_kind", F.lit(1)).unionByName(placed, allowMissingColumns=True)
+    # Marks come before rows of the same order, so such a row finds its own mark.
+    ranged = (both.repartitionByRange(n, group, order, "_kind", *(ties or []))
+              .withColumn("_slice", F.spark_partition_id()).checkpoint())
+    so_far = (Window.partitionBy("_slice", group).orderBy(order, "_kind")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    of_group = Window.partitionBy("_group")
+    ends = (ranged.groupBy("_slice", F.col(group).alias("_group"))
+            .agg(F.max("_mark").alias("_last"), F.min("_mark").alias("_least"))
+            .select(F.col("_slice").alias("_of_slice"), "_group", F.min("_least").over(of_group).alias("_first"),
+                    F.max("_last").over(of_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+                    .alias("_before")))
+    near = ranged.withColumn("_near", F.last("_mark", ignorenulls=True).over(so_far)).where("_kind = 1")
+    joined = near.join(maybe_broadcast(ends), (F.col("_slice") == F.col("_of_slice"))
+                       & F.col(group).eqNullSafe(F.col("_group")))
+    return joined.select(*rows.columns, F.coalesce("_near", "_before", "_first")["mark"].alias(mark))

@@ -5,6 +5,9 @@ reading takes the parts of the clock row with exactly the same somat_time
 in the same run; where the log repeats a time, its lowest row_no wins. The
 log is first reduced to one row per (run, somat_time) with a partial
 aggregate, so the left join that follows can never multiply readings.
+
+Where a reading's exact time is not in the log, `timestamp_readings` counts on
+from the last clock row before it.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferrodata.functions.ordered import with_latest_mark
 from ferrodata.operators.matching import with_run
 
 UTC_PARTS = ["utc_month", "utc_day", "utc_hour", "utc_minute", "utc_second"]
@@ -62,3 +66,49 @@ def pair_run_files(readings: DataFrame, clock_log: DataFrame) -> DataFrame:
     """
     files = (with_run(clock_log).groupBy("run").agg(F.min("file_name").alias("clock_file")))
     return with_run(readings).join(files, "run", "inner")
+
+
+def _run_date(run: Column) -> Column:
+    """The run's date, from the second '_'-separated field of its name (yyyymmdd); null if that is no date."""
+    text = F.split(run, "_", 3)[1]
+    part = lambda start, length: F.substring(text, start, length).try_cast("int")
+    zero = F.lit(0)
+    found = F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), zero, zero, zero, F.lit("UTC"))
+    return F.when(text.rlike("^[0-9]{8}$"), found)
+
+
+def clock_moments(clock_log: DataFrame) -> DataFrame:
+    """The usable clock rows: run, somat_time, and `moment` with the full minute in microseconds since 1970 and seconds.
+
+    A row is usable if its parts form a real date and time in the year of its run. The
+    log holds no year, so a January row of a December run lies in the next year and a
+    December row of a January run in the previous one. Where a run repeats a
+    somat_time, the lowest row_no of its usable rows wins.
+    """
+    month, day, hour, minute, second = (F.col(c) for c in UTC_PARTS)
+    whole = lambda c: F.when(c == F.floor(c), c).try_cast("int")
+    date = _run_date(F.col("run"))
+    turn = (F.when((F.month("date") == 12) & (month == 1), 1).when((F.month("date") == 1) & (month == 12), -1)
+            .otherwise(0))
+    start = F.try_make_timestamp(F.year("date") + turn, whole(month), whole(day), whole(hour), whole(minute),
+                                 F.lit(0), F.lit("UTC"))
+    usable = (with_run(clock_log).withColumn("date", date.cast("timestamp"))
+              .withColumn("minute_us", F.unix_micros(start))
+              .where(F.col("minute_us").isNotNull() & (second >= 0) & (second < 60) & ~F.isnan("somat_time")))
+    return (usable.groupBy("run", "somat_time").agg(F.min(F.struct("row_no", "minute_us", "utc_second")).alias("p"))
+            .select("run", "somat_time", F.struct(F.col("somat_time").alias("at"), "p.minute_us",
+                                                  F.col("p.utc_second").alias("second")).alias("moment")))
+
+
+def timestamp_readings(readings: DataFrame, clock_log: DataFrame) -> DataFrame:
+    """Readings with run, `utc_at`, their absolute time, and `gap_s`, the logger seconds since the clock row used.
+
+    The clock row is the run's last usable one that is not after the reading, or its
+    first for readings before that; the logger clock carries on from there. Both
+    columns are null without a usable clock row or a date in the run's name.
+    """
+    timed = with_latest_mark(with_run(readings), clock_moments(clock_log), "run", "somat_time", "moment",
+                             ties=["file_name", "row_no"])
+    gap = F.when(~F.isnan("somat_time"), F.col("somat_time") - F.col("moment.at"))
+    micros = F.col("moment.minute_us") + F.round((F.col("moment.second") + gap) * 1e6).try_cast("long")
+    return timed.withColumn("gap_s", gap).withColumn("utc_at", F.timestamp_micros(micros)).drop("moment")
