@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrodata.operators import blind_index as bi
-from ferrodata.operators import search
+from ferrodata.operators import growing_index, search
 from ferrodata.session import table, work_path, write_and_read
 from ferrodata.sources import files
 
@@ -127,6 +127,14 @@ def search_boolean(spark: SparkSession, tables_dir: str, formula=EXAMPLE_FORMULA
                              lambda t: bi.cross_token(keys, t))
 
 
+def extend_blind_index(spark: SparkSession, deliveries: list[DataFrame], terms: list[str], keys: bi.IndexKeys,
+                       store_dir: str) -> DataFrame:
+    """Add deliveries of documents (path, text) to a stored index one by one, then look up several terms in it."""
+    for corpus in deliveries:
+        growing_index.extend_index(corpus, keys, store_dir)
+    return growing_index.search_terms(spark, store_dir, {t: bi.search_token(keys, t) for t in terms})
+
+
 def _folder_postings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     corpus = files.scan_corpus(spark, corpus_dir).select("path", "text")
     return bi.postings_with_all(search.distinct_postings(corpus), search.documents(corpus))
