@@ -43,7 +43,7 @@ def batch_convert_run_files(spark: SparkSession, logger_dir: str, survey: DataFr
     typed = rows.withColumn("_lat", F.col("gps_lat").try_cast("double")).withColumn(
         "_lon", F.col("gps_lon").try_cast("double"))
     matched = matching.match_track(typed, survey, lat="_lat", lon="_lon")
-    fields = [F.coalesce(F.trim(F.col(c)), F.lit("")).alias(c) for c in header]
+    fields = [F.coalesce(records.trimmed(F.col(c)), F.lit("")).alias(c) for c in header]
     fields += [F.coalesce(F.col("track_km").cast("string"), F.lit("NULL")).alias("TrackKm"),
                F.coalesce(F.col("track_name"), F.lit("NULL")).alias("TrackName")]
     docs = matched.select("file_name", "seq", F.to_json(F.struct(*fields)).alias("json"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferrodata.operators.records import trimmed
 from ferrodata.operators.search import lines
 
 # A logger run file name holds a match of this pattern (case-sensitive).
@@ -46,14 +47,35 @@ def _file_columns(df: DataFrame, root: str) -> DataFrame:
         "file_name", F.substring_index(F.col("path"), "/", -1))
 
 
-def scan_corpus(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """One row per file below `root`: doc_id (base name), path, text (whole content)."""
+def _folder_reader(spark: SparkSession, glob: str | None):
     reader = spark.read.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(root, wholetext=True).select("value", "_metadata")
-    named = _file_columns(raw, root)
-    return named.select(F.col("file_name").alias("doc_id"), "path", F.col("value").alias("text"))
+    return reader.option("pathGlobFilter", glob) if glob else reader
+
+
+def _filled_files(spark: SparkSession, root: str, glob: str | None) -> DataFrame:
+    """One row per file that holds anything: path, file_name, text."""
+    raw = _folder_reader(spark, glob).text(root, wholetext=True).select("value", "_metadata")
+    return _file_columns(raw, root).select("path", "file_name", F.col("value").alias("text"))
+
+
+def _empty_files(spark: SparkSession, root: str, glob: str | None) -> DataFrame:
+    """The files that hold nothing, which Spark's readers pass over: path, file_name, empty text.
+
+    They are those of the folder's listing that a reader of names alone, which opens no file, does not return.
+    """
+    found = _folder_reader(spark, glob).format("binaryFile").load(root)
+    # A local file's name starts with file:/ in one place and with file:/// in the other.
+    named = lambda uri: F.regexp_replace(uri, "^([^:/]+:)/+", "$1/").alias("file")
+    listed = spark.createDataFrame([(name,) for name in found.inputFiles()], "uri string").select(named(F.col("uri")))
+    empty = listed.join(found.select(named(F.col("_metadata.file_path"))), "file", "left_anti")
+    path = _relative(_decoded_path(F.col("file")), root)
+    return empty.select(path.alias("path"), F.substring_index(path, "/", -1).alias("file_name"), F.lit("").alias("text"))
+
+
+def scan_corpus(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """One row per file below `root`, empty files included: doc_id (base name), path, text (whole content)."""
+    every = _filled_files(spark, root, glob).unionByName(_empty_files(spark, root, glob))
+    return every.select(F.col("file_name").alias("doc_id"), "path", "text")
 
 
 def scan_text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
@@ -63,8 +85,7 @@ def scan_text_lines(spark: SparkSession, root: str, glob: str | None = None) ->
     empty line. line_no counts from 0 within the file. Each file is read
     whole, so numbering needs no shuffle.
     """
-    corpus = scan_corpus(spark, root, glob).select("path", "text")
-    return lines(corpus)
+    return lines(_filled_files(spark, root, glob))
 
 
 def _csv(spark: SparkSession, path: str, schema: T.StructType, mode: str = "PERMISSIVE",
@@ -214,7 +235,7 @@ def scan_header_csv(spark: SparkSession, root: str) -> DataFrame:
 def _csv_values(line: Column) -> Column:
     """The trimmed values of one CSV line, without their quotes."""
     found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',\s*("(?:[^"]++|"")*+"|[^,]*)'), 1)
-    return F.transform(found, lambda v: F.trim(F.when(
+    return F.transform(found, lambda v: trimmed(F.when(
         v.rlike(r'(?s)^".*"\z'), F.replace(F.regexp_replace(v, r'^"|"\z', ""), F.lit('""'), F.lit('"'))).otherwise(v)))
 
 

@@ -216,6 +216,11 @@ def test_corpus_folder_round_trip_with_colon_names(spark, scratch):
     assert got == sorted((p.rsplit("/", 1)[1], p, t) for p, t in CORPUS)
 
 
+def test_json_values_lose_all_white_space_around_them(spark):
+    df = spark.createDataFrame([(" \t a b\r\n", 1)], "s string, n int")
+    assert records.records_to_json(df, ["n"]).first().json == '{"s":"a b","n":1}'
+
+
 def test_running_sums_with_one_hot_group(spark):
     rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(5)]
     df = spark.createDataFrame(rows, "g string, k long").repartition(7)
