@@ -36,8 +36,12 @@ def clock_by_time(clock_log: DataFrame) -> DataFrame:
 
 def join_clock(readings: DataFrame, clock_log: DataFrame) -> DataFrame:
     """Readings with run and UTC parts (null where the run's log lacks the time)."""
-    clock = clock_by_time(clock_log)
-    return with_run(readings).join(clock, ["run", "somat_time"], "left")
+    return join_times(readings, clock_by_time(clock_log))
+
+
+def join_times(readings: DataFrame, times: DataFrame) -> DataFrame:
+    """`join_clock` with the log already reduced by `clock_by_time`, for jobs that share it."""
+    return with_run(readings).join(times, ["run", "somat_time"], "left")
 
 
 def utc_label(month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:

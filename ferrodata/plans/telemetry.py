@@ -178,11 +178,17 @@ def sample_head(spark: SparkSession, tables_dir: str, n: int = 50_000) -> DataFr
     return rows.orderBy("file_name", "row_no").limit(n)
 
 
+def _stored_matches(spark: SparkSession, tables_dir: str, store_dir: str | None) -> DataFrame:
+    """The document store in `store_dir`, or a new one filled with the track matches."""
+    if store_dir:
+        return spark.read.parquet(store_dir)
+    return write_and_read(match_track(spark, tables_dir), work_path(spark, "document_store"))
+
+
 def find_one(spark: SparkSession, tables_dir: str, field: str = "track_name",
              value: str = "NBWL", store_dir: str | None = None) -> DataFrame:
     """At most one stored enriched reading whose `field` equals `value` exactly."""
-    store = store_dir or work_path(spark, "document_store")
-    stored = write_and_read(match_track(spark, tables_dir), store)
+    stored = _stored_matches(spark, tables_dir, store_dir)
     hit = stored.where(F.col(field) == F.lit(value)).orderBy("file_name", "row_no").limit(1)
     return hit.select("file_name", "row_no", "match_status", "track_name")
 
@@ -203,8 +209,7 @@ def unmatched_records(store: DataFrame) -> DataFrame:
 
 def filter_unmatched(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stored enriched readings that were not placed on a track, with their status."""
-    store = store_dir or work_path(spark, "document_store")
-    stored = write_and_read(match_track(spark, tables_dir), store)
+    stored = _stored_matches(spark, tables_dir, store_dir)
     return unmatched_records(stored).select("file_name", "row_no", "match_status")
 
 

@@ -196,6 +196,34 @@ def read_envelopes(spark: SparkSession, out_dir: str) -> DataFrame:
     return entries.select("r.*")
 
 
+def store_lookups(survey: DataFrame, clock_log: DataFrame, folder: str) -> None:
+    """Store the cell index and the clock times that every batch of `start_enrich` looks up."""
+    index = matching.build_cell_index(matching.usable_points(survey))
+    index.write.mode("errorifexists").parquet(os.path.join(folder, "cells"))
+    clock.clock_by_time(clock_log).write.mode("errorifexists").parquet(os.path.join(folder, "times"))
+
+
+def start_enrich(spark: SparkSession, in_dir: str, lookups: str, out_dir: str, checkpoint: str,
+                 schema: T.StructType, trigger: dict | None = None) -> StreamingQuery:
+    """New logger rows with their track match and UTC label, added to the enriched table.
+
+    `lookups` is the folder filled by `store_lookups`; batches and restarts share it.
+    Each row is placed by itself, so the table does not depend on how rows fall into
+    batches. A batch that runs again replaces its own rows. Read the table with `sinks.read_store`.
+    """
+    index, times = (spark.read.parquet(os.path.join(lookups, name)) for name in ("cells", "times"))
+    matched = matching.match_to_cells(logger_stream(spark, in_dir, schema), index)
+    out = clock.label_utc_time(clock.join_times(matched, times)).select(
+        "file_name", "row_no", "run", "somat_time", "utc_time", "match_status", "point_number", "track_km",
+        "track_name", "distance_km")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch, out_dir, batch_id)
+
+    return _trigger(out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
+                    trigger).start()
+
+
 def start_match_accuracy(spark: SparkSession, in_dir: str, index: DataFrame, out_dir: str, checkpoint: str,
                          schema: T.StructType, trigger: dict | None = None) -> StreamingQuery:
     """Per-file matched and wrong counts kept in streaming state; after every

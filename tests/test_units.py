@@ -13,6 +13,7 @@ from ferrodata.functions import geo, keyed
 from ferrodata.functions.ordered import running_sums
 from ferrodata.operators import blind_index as bi
 from ferrodata.operators import clock, matching, nearest, ordered_codes as oc, records, search
+from ferrodata.plans import telemetry
 from ferrodata.sources import files
 
 GEOHASH_CASES = [
@@ -221,6 +222,17 @@ def test_json_values_lose_all_white_space_around_them(spark):
     assert records.records_to_json(df, ["n"]).first().json == '{"s":"a b","n":1}'
 
 
+def test_search_leaves_the_store_as_it_is(spark, scratch):
+    store = f"{scratch}/store"
+    spark.createDataFrame([("f", 1, "matched", "NBWL", 1.0), ("f", 2, "no_cell", None, None)],
+                          "file_name string, row_no long, match_status string, track_name string, track_km double"
+                          ).write.parquet(store)
+    files_before = sorted(os.listdir(store))
+    assert [r.row_no for r in telemetry.find_one(spark, "unused", store_dir=store).collect()] == [1]
+    assert [r.row_no for r in telemetry.filter_unmatched(spark, "unused", store_dir=store).collect()] == [2]
+    assert sorted(os.listdir(store)) == files_before
+
+
 def test_running_sums_with_one_hot_group(spark):
     rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(5)]
     df = spark.createDataFrame(rows, "g string, k long").repartition(7)
