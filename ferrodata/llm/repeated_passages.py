@@ -26,9 +26,9 @@ from ferrodata.llm.words import pieces, split_words, window_hashes
 
 WIDTH = 13
 # Words whose repeats a task settles before it sends them on.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 250_000
 # Bytes of text whose windows meet in one part, about.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 
 
 def pack(values: np.ndarray) -> bytes:
