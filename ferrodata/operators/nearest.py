@@ -183,19 +183,23 @@ def neighbourhood_index(points: DataFrame, precision: int = geo.CELL_PRECISION)
         F.sort_array(F.collect_list(cand)).alias("cands"))
 
 
-def true_nearest(readings: DataFrame, survey: DataFrame) -> DataFrame:
+def true_nearest(readings: DataFrame, survey: DataFrame, with_cell_match: bool = False) -> DataFrame:
     """Nearest usable survey point of every reading with a valid position.
 
-    Returns file_name, row_no, point_number, track_name, distance_km plus
-    the in-cell match columns (cell_point, cell_distance_km, match_status)
-    for comparisons.
+    Returns file_name, row_no, point_number, track_name, distance_km and, if asked
+    for, the in-cell match (cell_point, cell_distance_km) for comparisons.
     """
     points = matching.usable_points(survey)
     # Every table below is derived from the survey and at most nine times
     # its size, so one row count decides how all of them are joined.
     small = fits_broadcast(survey, BROADCAST_MAX_ROWS // 9)
-    matched = matching.match_track(readings, survey, broadcast_index=small)
-    valid = matched.where(geo.valid_position(F.col("gps_lat"), F.col("gps_lon")))
+    needed = readings.select("file_name", "row_no", "gps_lat", "gps_lon")
+    cell_match = []
+    if with_cell_match:
+        needed = matching.match_track(needed, survey, broadcast_index=small).select(
+            *needed.columns, F.col("point_number").alias("cell_point"), F.col("distance_km").alias("cell_distance_km"))
+        cell_match = ["cell_point", "cell_distance_km"]
+    valid = needed.where(geo.valid_position(F.col("gps_lat"), F.col("gps_lon")))
     valid = _with_axes(valid, "gps_lat", "gps_lon", geo.CELL_PRECISION)
     hood = _side(neighbourhood_index(points), small)
     valid = valid.join(hood, ["cx", "cy"], "left")
@@ -233,8 +237,7 @@ def true_nearest(readings: DataFrame, survey: DataFrame) -> DataFrame:
         F.when(settled, F.col("_best.number")).otherwise(F.col("n_point")).alias("point_number"),
         F.when(settled, F.col("_best.track_name")).otherwise(F.col("n_track")).alias("track_name"),
         F.when(settled, F.col("_best.d")).otherwise(F.col("n_dist")).alias("distance_km"),
-        F.col("point_number").alias("cell_point"), F.col("distance_km").alias("cell_distance_km"),
-        "match_status")
+        *cell_match)
 
 
 def cell_border_misses(readings: DataFrame, survey: DataFrame) -> DataFrame:
@@ -243,7 +246,7 @@ def cell_border_misses(readings: DataFrame, survey: DataFrame) -> DataFrame:
     Includes valid readings whose cell holds no point. extra_km is the
     in-cell distance minus the true nearest distance (null for no_cell).
     """
-    both = true_nearest(readings, survey)
+    both = true_nearest(readings, survey, with_cell_match=True)
     return both.where(F.col("cell_point").isNull() | (F.col("cell_point") != F.col("point_number"))).select(
         "file_name", "row_no", "cell_point", F.col("point_number").alias("nearest_point"),
         (F.col("cell_distance_km") - F.col("distance_km")).alias("extra_km"))

@@ -12,12 +12,14 @@ final '\\n' adds no empty line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrodata.functions.ordered import running_sums
 
 TOKEN_SEPARATORS = "[ \\n]"
+# Occurrences of one token that are ranked in one piece.
+RANKS_AT_ONCE = 100_000
 
 
 def doc_id(path: Column) -> Column:
@@ -71,20 +73,20 @@ def number_postings(postings: DataFrame) -> DataFrame:
 
 
 def sorted_tokens(corpus: DataFrame, k: int | None = None) -> DataFrame:
-    """Token occurrences in descending code-point order with a 1-based rank.
+    """Token occurrences in descending code-point order with a 1-based rank; with k, only the first k.
 
-    With k, only the first k (a top-k); without it, a global sort whose rank
-    comes from per-partition counts rather than a single-task window.
+    Equal tokens have consecutive ranks, so only distinct tokens are sorted, each with
+    its count. The occurrences are written out afterwards, a common token in pieces.
     """
-    toks = tokenize(corpus).select("token")
+    counts = tokenize(corpus).groupBy("token").agg(F.count("*").alias("n"))
+    last = running_sums(counts.withColumn("_all", F.lit(0)), ["_all"], [F.col("token").desc()], {"last": F.col("n")})
+    spans = last.select("token", (F.col("last") - F.col("n")).alias("before"), "last")
     if k is not None:
-        top = toks.orderBy(F.col("token").desc()).limit(k)
-        # At most k rows remain, so a global window here is cheap.
-        return top.select(F.row_number().over(Window.orderBy(F.col("token").desc()))
-                          .cast("long").alias("rank"), "token")
-    ranked = running_sums(toks.withColumn("_all", F.lit(0)), ["_all"], [F.col("token").desc()],
-                          {"rank": F.lit(1)})
-    return ranked.select("rank", "token")
+        spans = spans.where(F.col("before") < k).withColumn("last", F.least("last", F.lit(k).cast("long")))
+    steps = F.sequence("before", F.col("last") - 1, F.lit(RANKS_AT_ONCE).cast("long"))
+    pieces = spans.select("token", "last", F.explode(steps).alias("before")).repartition("token", "before")
+    upto = F.least(F.col("last"), F.col("before") + RANKS_AT_ONCE)
+    return pieces.select(F.explode(F.sequence(F.col("before") + 1, upto)).alias("rank"), "token")
 
 
 def lines(corpus: DataFrame) -> DataFrame:

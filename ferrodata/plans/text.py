@@ -36,8 +36,9 @@ def build_inverted_index(spark: SparkSession, tables_dir: str, out_dir: str | No
     (term, doc_id) partitioned by a hash of the term, returned as lists."""
     postings = search.distinct_postings(_corpus(spark, tables_dir))
     path = out_dir or work_path(spark, "inverted_index")
-    stored = write_and_read(postings.withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(64))),
-                            path, partition_by=["shard"])
+    # Each shard's rows are brought together first, so it gets few files.
+    sharded = postings.withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(64))).hint("rebalance", "shard")
+    stored = write_and_read(sharded, path, partition_by=["shard"])
     return search.inverted_index(stored.drop("shard"))
 
 

@@ -233,6 +233,15 @@ def test_search_leaves_the_store_as_it_is(spark, scratch):
     assert sorted(os.listdir(store)) == files_before
 
 
+@pytest.mark.parametrize("k", [None, 0, 7, 1000])
+def test_sorted_tokens_with_one_common_token(spark, monkeypatch, k):
+    monkeypatch.setattr(search, "RANKS_AT_ONCE", 10)
+    texts = [("a", "b " * 45 + "a z"), ("c", "b\nZ é"), ("e", "")]
+    got = search.sorted_tokens(spark.createDataFrame(texts, "path string, text string"), k).orderBy("rank").collect()
+    want = ["é", "z", *["b"] * 46, "a", "Z"]
+    assert [(r["rank"], r.token) for r in got] == list(enumerate(want, 1))[:k]
+
+
 def test_running_sums_with_one_hot_group(spark):
     rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(5)]
     df = spark.createDataFrame(rows, "g string, k long").repartition(7)
