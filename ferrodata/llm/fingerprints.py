@@ -7,7 +7,7 @@ vector, without the rest of the text.
 
 The first lanes hold 64-bit hashes of whole paragraphs: they tell whether two
 documents have the same paragraphs. The other lanes hold signed counts of the
-paragraph's 8-byte windows, modulo 2**16: they also sum up, and their angle shows
+paragraph's 8-byte windows, modulo 2**32: they also sum up, and their angle shows
 how much text two documents share.
 """
 
@@ -33,8 +33,8 @@ _SALTS = np.random.default_rng(31).integers(1, 2**63, EXACT_LANES, dtype=np.uint
 
 
 def vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The exact lanes (64 bits) and count lanes (16 bits) of each text."""
-    exact, counts = [np.zeros((0, EXACT_LANES), np.uint64)], [np.zeros((0, COUNT_LANES), np.int16)]
+    """The exact lanes (64 bits) and count lanes (32 bits) of each text."""
+    exact, counts = [np.zeros((0, EXACT_LANES), np.uint64)], [np.zeros((0, COUNT_LANES), np.int32)]
     for _, data, offsets in pieces(column, PIECE_BYTES):
         n = len(offsets) - 1
         found = split_words(data, offsets, _BREAKS)
@@ -57,22 +57,22 @@ def vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         places = np.concatenate([rows * size + lanes.astype(np.int64),
                                  found.rows[~long] * size + (found.hashes[~long] >> np.uint64(56)).astype(np.int64)])
         held = np.bincount(places, minlength=n * size).reshape(n, 2, COUNT_LANES)
-        counts.append((held[:, 0] - held[:, 1]).astype(np.int16))
+        counts.append((held[:, 0] - held[:, 1]).astype(np.int32))
     return np.vstack(exact), np.vstack(counts)
 
 
 def written(exact: np.ndarray, counts: np.ndarray) -> list[str]:
     """Fingerprints as text."""
-    return [base64.b64encode(a.astype("<u8").tobytes() + b.astype("<i2").tobytes()).decode()
+    return [base64.b64encode(a.astype("<u8").tobytes() + b.astype("<i4").tobytes()).decode()
             for a, b in zip(exact, counts)]
 
 
 def read(prints: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Undo `written`."""
     raw = np.frombuffer(b"".join(map(base64.b64decode, prints)), np.uint8)
-    raw = raw.reshape(len(prints), EXACT_LANES * 8 + COUNT_LANES * 2)
+    raw = raw.reshape(len(prints), EXACT_LANES * 8 + COUNT_LANES * 4)
     return (np.ascontiguousarray(raw[:, :EXACT_LANES * 8]).view("<u8"),
-            np.ascontiguousarray(raw[:, EXACT_LANES * 8:]).view("<i2"))
+            np.ascontiguousarray(raw[:, EXACT_LANES * 8:]).view("<i4"))
 
 
 @arrow_udf(T.StringType())

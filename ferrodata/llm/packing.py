@@ -13,6 +13,7 @@ pieces of that length.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -32,6 +33,8 @@ END_ID = 0
 MOST_STEPS = 20_000
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
+# The fast tokenizer fails on white space far longer than this; such texts take the slow one, with equal ids.
+LONG_SPACE = re.compile(r"\s{10000}")
 
 
 @lru_cache(maxsize=2)
@@ -42,17 +45,28 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens={END_OF_TEXT: len(known)})
 
 
-def token_pieces(docs: DataFrame, ranks_path: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
+@lru_cache(maxsize=2)
+def _slow_encoding(definition: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
+def token_pieces(docs: DataFrame, vocabulary: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize `docs` (doc_id, text), end each with id 0, and cut those longer than `most`.
 
-    `ranks_path` names a byte-pair vocabulary in rank form; it is read once, here.
+    `vocabulary` names a byte-pair vocabulary without its ending: both its forms, .tiktoken
+    (ranks) and .json (tokenizer definition), are read once, here.
     Returns one row per piece: doc_id, piece (from 0), start and length in the
     document's ids, and `ids_crc32` over the ids as little-endian 32-bit numbers.
     Only the first piece of a cut document may be shorter. A null or empty text is
     the end id alone. Repeated rows give repeated pieces.
     """
-    with open(ranks_path, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    share = docs.sparkSession.sparkContext.broadcast
+    with open(f"{vocabulary}.tiktoken", "rb") as file:
+        ranks = share(file.read())
+    with open(f"{vocabulary}.json", encoding="utf-8") as file:
+        definition = share(file.read())
 
     names = ["piece", "start", "length", "ids_crc32"]
 
@@ -62,8 +76,12 @@ def token_pieces(docs: DataFrame, ranks_path: str, most: int = SEQUENCE_TOKENS)
         offsets, rows = [0], []
         for text in texts:
             text = text.as_py() or ""
-            ids = (encoding.encode(text, allowed_special="all") if END_OF_TEXT in text
-                   else encoding.encode_ordinary(text))
+            if LONG_SPACE.search(text):
+                ids = _slow_encoding(definition.value).encode(text, add_special_tokens=False).ids
+            elif END_OF_TEXT in text:
+                ids = encoding.encode(text, allowed_special="all")
+            else:
+                ids = encoding.encode_ordinary(text)
             ids.append(END_ID)
             ids = np.array(ids, "<u4")
             cuts = [0, *range(len(ids) % most or most, len(ids) + 1, most)] if len(ids) > most else [0, len(ids)]

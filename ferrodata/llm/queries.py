@@ -77,10 +77,10 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokenize all documents and pack them into sequences of 2048 tokens.
 
-    The vocabulary file is looked up in the folder TOKENIZER_DIR.
+    The vocabulary files are looked up in the folder TOKENIZER_DIR.
     """
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack(packing.token_pieces(table(spark, tables_dir, "documents"), ranks))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return packing.pack(packing.token_pieces(table(spark, tables_dir, "documents"), vocabulary))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import re
 import zlib
 
@@ -211,3 +212,31 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_copies(none).count() == 0
     assert resampling.resample(none, none).count() == 0
+
+
+def test_token_pieces_match_the_tokenizer(spark):
+    """Ids, cuts and checksums, also of a text with very long white space."""
+    from tokenizers import Tokenizer
+
+    from ferrodata.llm import packing
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    texts = {1: "Some plain words, and été!\n", 2: None, 3: " " * 1_000_000 + "end", 4: "a b " * 3000, 5: "x<|endoftext|>y"}
+    got = packing.token_pieces(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), vocabulary)
+    tokenizer = Tokenizer.from_file(f"{vocabulary}.json")
+    want = []
+    for doc, text in texts.items():
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        ends = range(len(ids), 0, -2048)
+        for piece, end in enumerate(sorted(ends)):
+            start = max(0, end - 2048)
+            want.append((doc, piece, start, end - start, zlib.crc32(np.array(ids[start:end], "<u4").tobytes())))
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_likeness_of_a_sentence_repeated_very_often(spark):
+    from ferrodata.llm.fingerprints import fingerprint, likeness
+
+    long = "This sentence comes again and again.\n" * 40_000
+    row = spark.createDataFrame([(long, long[:len(long) * 3 // 4] + "Something else is said here. " * 12_000)], "a string, b string")
+    assert row.select(likeness(fingerprint("a"), fingerprint("b")).alias("like")).first().like > 0.6
