@@ -65,8 +65,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' token pieces into sequences; the vocabulary is in the folder TOKENIZER_DIR."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack(packing.token_pieces(docs, ranks))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return packing.pack(packing.token_pieces(docs, vocabulary))
 
 
 STAGES = [
