@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NEAREST = 10
-LINES = 96
+LINES = 192
 # Half a window's width, in distances that the windows vouch for.
-WIDTH = 1.1
-GROWTH = 1.3
+WIDTH = 1.3
+GROWTH = 1.03
+# The first windows vouch for this share of the distance at which neighbours are known by then.
+START = 0.9
 # Standard deviations below the expected collisions at which a vector is still verified.
-SLACK = 2.0
+SLACK = 1.5
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 
@@ -52,11 +54,11 @@ class CollisionIndex:
         n = len(self.vectors)
         at = query @ self.lines
         distance = np.full(n, np.nan)
-        # Start where the closest values on the lines are.
+        # Start a little below the distances of vectors that have the closest values on the lines.
         middle = [int(np.searchsorted(v, x)) for v, x in zip(self.values, at)]
         some = np.unique(np.concatenate([o[max(0, m - 1):m + 1] for o, m in zip(self.order, middle)]))
-        radius = np.sqrt(((self.vectors[some] - query) ** 2).sum(1)).min()
-        radius = max(radius / 4, 1e-9)
+        distance[some] = np.sqrt(((self.vectors[some] - query) ** 2).sum(1))
+        radius = max(START * np.sort(distance[some])[min(nearest, len(some)) - 1], 1e-9)
         low = high = np.array(middle)
         counts = np.zeros(n, np.int32)
         while True:
