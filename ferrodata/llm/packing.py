@@ -15,7 +15,9 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -114,27 +116,44 @@ def _filled(room: int, counts: np.ndarray, start: tuple[int, ...]) -> tuple[int,
     return tuple(filling)
 
 
-def _fillings(room: int, counts: np.ndarray) -> list[tuple[int, ...]]:
-    """Undominated ways to fill `room` with the lengths left, the best fit first.
+def _fillings(room: int, counts: np.ndarray) -> Iterator[tuple[int, ...]]:
+    """All ways to fill `room` with the lengths left: the largest that fit first, then the fullest.
 
-    A filling that leaves space for a length left over, or could swap one of its
-    lengths for a larger one left over, is dominated. So each starts from the
-    largest length that fits, or from a pair that fits best, and is then filled up.
+    They are worked out one at a time. `counts` must be the same at the first two steps; later ones do not read it.
     """
-    lengths = np.flatnonzero(counts[:room + 1])
-    if not len(lengths):
-        return [()]
-    best = _filled(room, counts, ())
-    if best == (room,):
-        return [best]
-    below = np.zeros(room + 1, np.int64)
-    below[lengths] = lengths
-    second = np.maximum.accumulate(below)[room - lengths]
-    second = np.where((second == lengths) & (counts[lengths] < 2), 0, second)
-    closest = np.argsort(room - lengths - second, kind="stable")[:3]
-    others = {_filled(room, counts, tuple(int(x) for x in (lengths[k], second[k]) if x)) for k in closest}
-    others.discard(best)
-    return [best, *sorted((f for f in others if sum(f) > sum(best)), key=sum, reverse=True)]
+    greedy = _filled(room, counts, ())
+    yield greedy
+    lengths = np.flatnonzero(counts[:room + 1]).tolist()
+    copies = [min(int(counts[length]), room // length) for length in lengths]
+    # For the k smallest lengths, the sums that they can reach, as the bits of a number.
+    reach = [1]
+    for length, n in zip(lengths, copies):
+        sums, part = reach[-1], 1
+        while n:
+            part = min(part, n)
+            sums |= sums << part * length
+            n, part = n - part, 2 * part
+        reach.append(sums & (1 << room + 1) - 1)
+
+    def adding_up(total: int, k: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+        for i in range(min(k, bisect_right(lengths, total)) - 1, -1, -1):
+            for n in range(min(copies[i], total // lengths[i]), 0, -1):
+                rest = total - n * lengths[i]
+                if reach[i] >> rest & 1:
+                    yield from ((lengths[i],) * n + more for more in adding_up(rest, i))
+
+    for total in range(room, -1, -1):
+        if reach[-1] >> total & 1:
+            yield from (filling for filling in adding_up(total, len(lengths)) if filling != greedy)
+
+
+def _dominated(room: int, filling: tuple[int, ...], left: np.ndarray) -> bool:
+    """True if a length left over fits in as well, or in place of a smaller one."""
+    space = room - sum(filling)
+    used = Counter(filling)
+    return space > 0 and any(left[b] > used[b] for a in {0, *filling} for b in (np.flatnonzero(left[a + 1:a + space + 1]) + a + 1).tolist())
 
 
 def _least_sequences(counts: np.ndarray, room: int) -> int:
@@ -155,59 +174,58 @@ def _least_sequences(counts: np.ndarray, room: int) -> int:
 def complete_bins(counts: np.ndarray, room: int, most_steps: int = MOST_STEPS) -> list[tuple[tuple[int, ...], int]]:
     """Fillings and how often to use each, packing `counts[length]` pieces of each length.
 
-    A depth-first search over fillings. Its first descent always takes the best
-    fit, which gives the first packing to beat.
+    A depth-first search over the undominated fillings around the largest piece
+    left. Its first descent always takes the best fit, which gives the first packing
+    to beat. Each filling is used as often as the counts allow, and then once, so
+    that others may follow it. The best packing found within `most_steps` is taken.
     """
     least = _least_sequences(counts, room)
     total = int((np.arange(len(counts)) * counts).sum())
     left = counts.astype(np.int64).copy()
     best, fewest = None, None
-    # Each level: the largest piece, untried fillings, the one in use, its copies, waste before it.
+    # Each level: the largest piece, its fillings, the one in use, its copies, and one still to be used once.
     path: list[list] = []
     waste, used, steps = 0, 0, 0
     down = True
     while True:
         if down:
             some = np.flatnonzero(left)
-            if not len(some):
-                if fewest is None or used < fewest:
-                    best, fewest = [(level[2], level[3]) for level in path], used
-                down = False
+            if len(some):
+                path.append([int(some[-1]), _fillings(room - int(some[-1]), left), None, 0, None])
+            elif fewest is None or used < fewest:
+                best, fewest = [(level[2], level[3]) for level in path], used
                 if fewest <= least:
                     break
-                continue
-            largest = int(some[-1])
-            left[largest] -= 1
-            ways = _fillings(room - largest, left)
-            left[largest] += 1
-            path.append([largest, ways, None, 0])
-        if not path:
+        if not path or best is not None and steps >= most_steps:
             break
-        level = path[-1]
-        if level[2] is not None:
-            for length, n in Counter(level[2]).items():
-                left[length] += n * level[3]
-            waste -= (room - sum(level[2])) * level[3]
-            used -= level[3]
-            level[2] = None
         steps += 1
-        if not level[1] or (best is not None and steps > most_steps):
-            if best is not None and steps > most_steps:
-                break
-            path.pop()
-            down = False
-            continue
-        filling = (level[0], *level[1].pop(0))
-        need = Counter(filling)
-        copies = min(int(left[length]) // n for length, n in need.items())
-        more = (room - sum(filling)) * copies
-        if fewest is not None and waste + more > (fewest - 1) * room - total:
-            down = False
+        down = False
+        level = path[-1]
+        largest, ways, filling, copies, once = level
+        if filling is not None:
+            for length, n in Counter(filling).items():
+                left[length] += n * copies
+            waste -= (room - sum(filling)) * copies
+            used -= copies
+        if once:
+            filling, copies = once, 1
+        else:
+            left[largest] -= 1
+            more = next(ways, None)
+            left[largest] += 1
+            if more is None:
+                path.pop()
+                continue
+            filling = (largest, *more)
+            copies = min(int(left[length]) // n for length, n in Counter(filling).items())
+        level[2:] = None, 0, filling if copies > 1 else None
+        added = (room - sum(filling)) * copies
+        if fewest is not None and (waste + added > (fewest - 1) * room - total or _dominated(room, filling, left)):
             continue
-        for length, n in need.items():
+        for length, n in Counter(filling).items():
             left[length] -= n * copies
         level[2], level[3] = filling, copies
-        waste += more
+        waste += added
         used += copies
         down = True
     return best or []
