@@ -27,8 +27,8 @@ BLOCK_WORDS = 32
 SHARD_SLOTS = 1 << 16
 MOST_PASSES = 3
 WEIGHTS = (5, 2, 1)
-# Above this many slots a share is no longer drawn: chance would move it by less than 1 in 10,000.
-DRAWN_SLOTS = 100_000_000
+# From this many slots on, a draw takes the normal distribution that the exact one then equals to the last digits.
+NORMAL_SLOTS = 1_000_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -73,6 +73,20 @@ def permuted(index: np.ndarray, size: np.ndarray, seed: np.ndarray) -> np.ndarra
     return value.astype(np.int64)
 
 
+def drawn(held: np.ndarray, want: int, random: np.random.Generator) -> np.ndarray:
+    """How many slots each source gets if `want` of all slots that are held are taken at random."""
+    if held.sum() < NORMAL_SLOTS:
+        return random.multivariate_hypergeometric(held, want, method="marginals")
+    out, left = np.zeros_like(held), int(held.sum())
+    for i, mine in enumerate(held.tolist()):
+        # Source by source: `want` slots are still to be taken from the `left` of this and all later sources.
+        share = mine / left if left else 0.0
+        spread = np.sqrt(want * share * (1 - share) * (left - want) / max(left - 1, 1))
+        out[i] = min(max(round(random.normal(want * share, spread)), want - (left - mine), 0), mine, want)
+        want, left = want - int(out[i]), left - mine
+    return out
+
+
 def shard_counts(shard: int, shards: int, slots: int, totals: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """How many slots of each source lie before a shard, and how many in it.
 
@@ -82,13 +96,8 @@ def shard_counts(shard: int, shards: int, slots: int, totals: np.ndarray, seed:
     before, low, high, held = np.zeros_like(totals), 0, shards, totals
     while high - low > 1:
         middle = (low + high) // 2
-        want, total = min((middle - low) * slots, int(held.sum())), int(held.sum())
-        if total < DRAWN_SLOTS:
-            random = np.random.default_rng([seed, low, high])
-            first = random.multivariate_hypergeometric(held, want, method="marginals")
-        else:
-            edges = [int(x) * want // total for x in np.append(0, np.cumsum(held))]
-            first = np.minimum(np.diff(edges), held)
+        want = min((middle - low) * slots, int(held.sum()))
+        first = drawn(held, want, np.random.default_rng([seed, low, high]))
         if shard < middle:
             held, high = first, middle
         else:
