@@ -22,9 +22,10 @@ from ferrodata.llm.sampling import bounded_sample
 from ferrodata.llm.words import NOT_ALPHANUMERIC, pieces, split_words
 from ferrodata.session import shared_dir
 
-# Labelled documents that a fit reads at most, and the terms it keeps.
+# Labelled documents that a fit reads at most.
 LABELLED_ROWS = 60_000
-MOST_TERMS = 20_000
+# Documents that the prior adds to a term of average frequency; others get more or fewer in proportion.
+PRIOR_COUNT = 1.0
 WORD_COST = 0.3
 
 
@@ -67,12 +68,13 @@ def _decay(chances: np.ndarray, scores: np.ndarray, cost: float) -> float:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
-                 most_terms: int = MOST_TERMS, cost: float = WORD_COST) -> ToxicityModel:
+                 cost: float = WORD_COST) -> ToxicityModel:
     """Learn toxic terms from `docs` (doc_id, text) and `labels` (doc_id, toxic 0 or 1).
 
     Counts the documents of either kind that hold each term, over at most about
-    `rows` labelled documents. A term is toxic if its log-odds stand out from
-    what chance gives among so many terms. Without toxic or clean labels, or
+    `rows` labelled documents. The log-odds have a Dirichlet prior: either kind
+    starts with the same pseudo-counts, shared out as all documents use the terms. A term is toxic if its log-odds
+    stand out from what chance gives among so many terms. Without toxic or clean labels, or
     without such a term, every text gets the share of toxic labels as its score.
     """
     shared_dir(docs.sparkSession)
@@ -87,11 +89,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
     seen, clean_words, *held = counts.agg(
         F.count("term"), F.max(F.when(F.col("term").isNull(), F.col("uses"))),
         *[F.coalesce(F.sum(c), F.lit(0)) for c in ("toxic", "clean")]).first()
-    odds = lambda c, total: F.log((F.col(c) + 1) / (total + 1 - F.col(c)))
+    prior_total = PRIOR_COUNT * seen
+    usual = prior_total * (F.col("toxic") + F.col("clean")) / sum(held)
+    odds = lambda c, total: F.log((F.col(c) + usual) / (total + prior_total - F.col(c)))
     scored = (counts.where("term is not null").withColumn("score", odds("toxic", held[0]) - odds("clean", held[1]))
               .withColumn("z", F.col("score") / F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))))
     least = np.sqrt(2 * np.log(max(seen, 2))) * 0.8
-    kept = scored.where((F.col("z") >= least) & (F.col("score") > 1)).orderBy(F.desc("z"), "term").limit(most_terms).toPandas()
+    kept = scored.where((F.col("z") >= least) & (F.col("score") > 1)).toPandas()
     if kept.empty:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 1.0, 1.0, prior)
     terms = kept["term"].to_numpy(np.int64).view(np.uint64)
@@ -109,25 +113,26 @@ def segments(places: np.ndarray, scores: np.ndarray, cost: float) -> list[tuple[
     `places` are their word positions; each word between them costs `cost`.
     Returns (first word, last word, score). Linear in the number of scores, after
     Ruzzo and Tompa: segments are kept with the running sum before and after
-    them, and a new one joins earlier ones it can only gain from.
+    them, and a new one joins earlier ones it can only gain from. Each also keeps
+    the place of the last segment that begins at a lower sum, so no search passes
+    the same segments twice.
     """
-    kept: list[tuple[int, int, float, float]] = []
+    kept: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist()):
         total -= cost * (place - last - 1)
         start, before = place, total
         total += score
         last = place
-        while True:
-            back = len(kept) - 1
-            while back >= 0 and kept[back][2] >= before:
-                back -= 1
-            if back < 0 or kept[back][3] >= total:
-                break
-            start, before = kept[back][0], kept[back][2]
-            del kept[back:]
-        kept.append((start, place, before, total))
-    return [(a, b, after - before) for a, b, before, after in kept]
+        lower = len(kept) - 1
+        while lower >= 0 and kept[lower][2] >= before:
+            lower = kept[lower][4]
+        while lower >= 0 and kept[lower][3] < total:
+            joined = lower
+            start, _, before, _, lower = kept[joined]
+            del kept[joined:]
+        kept.append((start, place, before, total, lower))
+    return [(a, b, after - before) for a, b, before, after, _ in kept]
 
 
 def toxicity(model: ToxicityModel, cost: float = WORD_COST):

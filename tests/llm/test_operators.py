@@ -109,6 +109,27 @@ def test_best_packing_of_a_hard_case():
     assert sum(n for _, n in found) == -(-int((np.arange(101) * counts).sum()) // 100)
 
 
+def fewest_bins(items: list[int], room: int) -> int:
+    """By trying every order of filling: for each subset, the fewest bins and the least in the last one."""
+    best = [(0, room)] + [(len(items) + 1, 0)] * (2 ** len(items) - 1)
+    for have, (bins, last) in enumerate(best):
+        for i, item in enumerate(items):
+            if not have >> i & 1:
+                more = (bins, last + item) if last + item <= room else (bins + 1, item)
+                best[have | 1 << i] = min(best[have | 1 << i], more)
+    return best[-1][0]
+
+
+def test_packings_of_few_pieces_are_the_best():
+    random = np.random.default_rng(7)
+    cases = [random.integers(5, 60, random.integers(2, 10)).tolist() for _ in range(150)]
+    for items in [[15, 17, 18, 21, 25, 30, 30, 44], [100], [1], *cases]:
+        found = packing.complete_bins(np.bincount(items, minlength=101), 100)
+        assert sorted(x for filling, n in found for x in filling * n) == sorted(items)
+        assert all(sum(filling) <= 100 for filling, _ in found)
+        assert sum(n for _, n in found) == fewest_bins(items, 100)
+
+
 def test_packing_has_no_gaps(spark):
     lengths = np.random.default_rng(3).integers(1, 101, 500)
     pieces = spark.createDataFrame([(i % 300, 0, int(n), 5) for i, n in enumerate(lengths)],
@@ -137,6 +158,13 @@ def test_permutations_and_shards_cover_everything():
     assert all((b == sum(h for _, h in held[:k])).all() for k, (b, _) in enumerate(held) if k)
 
 
+def test_draws_from_billions_of_slots_keep_shares():
+    held = np.array([3_000_000_000, 1_000_000_000, 0, 5])
+    draws = [mixing.drawn(held, 2_000_000_000, np.random.default_rng(k)) for k in range(20)]
+    assert all(d.sum() == 2_000_000_000 and (d >= 0).all() and (d <= held).all() for d in draws)
+    assert len({d[0] for d in draws}) > 1 and all(abs(d[0] - 1_500_000_000) < 200_000 for d in draws)
+
+
 def test_mix_meets_targets(docs):
     sizes, pieces = mixing.mix_sources(docs, block_words=8)
     taken = {r.doc_id: r.n for r in pieces.groupBy("doc_id").agg(F.sum("words").alias("n")).collect()}
@@ -163,6 +191,19 @@ def test_neighbours_of_odd_vectors(spark):
     assert hit >= 14
 
 
+def test_neighbour_index_verifies_a_small_share():
+    table = np.random.default_rng(8).standard_normal((12_000, 64))
+    index = neighbours.CollisionIndex(table)
+    hit = verified = 0
+    for query in range(20):
+        rows, distance = index.search(table[query], 11)
+        true = np.sqrt(((table - table[query]) ** 2).sum(1))
+        assert np.allclose(distance, true[rows])
+        hit += np.isin(np.argsort(true)[1:11], rows).sum()
+        verified += len(rows)
+    assert hit >= 180 and verified < 0.2 * 20 * len(table)
+
+
 def test_preference_pair(spark):
     # A made-up conversation.
     start = [(1, 0, "user", "Hi", 1), (1, 1, "assistant", "Hello", 1), (1, 2, "user", None, 1)]
@@ -182,6 +223,25 @@ def test_segments_join_only_when_it_pays():
     assert toxicity.segments(np.array([0, 3, 90]), scores, 0.3) == [(0, 3, pytest.approx(9.4)), (90, 90, pytest.approx(5))]
 
 
+def best_segments(scores: np.ndarray, first: int = 0) -> list[tuple[int, int, float]]:
+    """The segment with the largest sum, and the same again on either side of it."""
+    sums = np.append(0, np.cumsum(scores))
+    gain, a, b = max(((sums[b] - sums[a], a, b) for b in range(len(sums)) for a in range(b)), default=(0, 0, 0))
+    if gain <= 0:
+        return []
+    return [*best_segments(scores[:a], first), (first + a, first + b - 1, pytest.approx(gain)),
+            *best_segments(scores[b:], first + b)]
+
+
+def test_segments_match_brute_force():
+    random = np.random.default_rng(9)
+    for _ in range(50):
+        places = np.sort(random.choice(40, 9, replace=False))
+        every = np.full(40, -0.4)
+        every[places] = random.uniform(0.1, 4, 9)
+        assert toxicity.segments(places, every[places], 0.4) == best_segments(every)
+
+
 def test_toxic_terms_are_weighed_by_the_words_of_clean_texts(spark):
     # Made-up texts: 100 short toxic ones, and 200 clean ones of 2,000 words, 10 of them with the term.
     rows = [(i, "the sun blargh", 1) for i in range(100)]
