@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrodata.functions.ordered import running_sums
 from ferrodata.operators import clock, matching, records
-from ferrodata.session import table
+from ferrodata.session import table, work_path, write_and_read
 from ferrodata.sources import files, sinks
 
 CHUNK_RECORDS = 40_000
@@ -127,17 +128,21 @@ def write_document_store(spark: SparkSession, tables_dir: str, store: str, batch
         table(spark, tables_dir, "logger_readings"), table(spark, tables_dir, "track_points")))
     rows = rows.select("file_name", "row_no", "match_status", "point_number", "track_km", "track_name")
     part = F.pmod(F.xxhash64("file_name"), F.lit(batches))
+    # Matched once; each batch then reads its own part.
+    rows = write_and_read(rows.withColumn("part", part), work_path(spark, "matches"), partition_by=["part"])
     for b in range(batches):
-        sinks.append_batch(rows.where(part == b), store, b, fmt)
+        sinks.append_batch(rows.where(F.col("part") == b).drop("part"), store, b, fmt)
     return sinks.read_store(spark, store, fmt)
 
 
 def wiki_text_extract(spark: SparkSession, dump_path: str, out_dir: str) -> DataFrame:
     """Page texts of a MediaWiki dump written as a corpus folder, one file per
-    page revision; returns page_id, title, text."""
+    page; returns page_id, title, text. Pages that share page and revision id
+    have files of their own, told apart by `copy`."""
     pages = files.scan_wiki_pages(spark, dump_path).where(F.col("text").isNotNull())
-    sinks.write_text_files(pages.select("page_id", "revision_id", "text"), out_dir,
-                           ["page_id", "revision_id"], text_col="text")
+    page = F.xxhash64("page_id", "revision_id").alias("page")
+    texts = running_sums(pages.select("page_id", "revision_id", "text", page), ["page"], ["text"], {"copy": F.lit(1)})
+    sinks.write_text_files(texts, out_dir, ["page_id", "revision_id", "copy"], text_col="text")
     return pages.select("page_id", "title", "text")
 
 

@@ -82,22 +82,33 @@ def build_cross_tags(spark: SparkSession, tables_dir: str, keys: bi.IndexKeys |
     return bi.build_cross_tags(_postings(spark, tables_dir), keys or bi.IndexKeys.generate())
 
 
-def _stored_index(spark: SparkSession, postings: DataFrame, keys: bi.IndexKeys, root: str,
-                  cross_tags: bool = True) -> tuple[DataFrame, DataFrame | None]:
-    """Build and store the index (and cross tags); return the stored copies."""
-    index = write_and_read(bi.build_blind_index(postings, keys), f"{root}/index")
+def store_index(postings: DataFrame, keys: bi.IndexKeys, root: str,
+                cross_tags: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """Build the index (and cross tags) and store them below `root`; return the stored copies."""
+    index = write_and_read(bi.in_label_order(bi.build_blind_index(postings, keys)), f"{root}/index")
     xtags = None
     if cross_tags:
         xtags = write_and_read(bi.build_cross_tags(postings, keys), f"{root}/xtags")
     return index, xtags
 
 
+def _index(spark: SparkSession, tables_dir: str, keys: bi.IndexKeys, store_dir: str | None,
+           cross_tags: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """The index stored in `store_dir`, or a new one of the corpus if no folder is named."""
+    if store_dir is None:
+        return store_index(_postings(spark, tables_dir), keys, work_path(spark, "blind_index"), cross_tags)
+    return spark.read.parquet(f"{store_dir}/index"), spark.read.parquet(f"{store_dir}/xtags") if cross_tags else None
+
+
 def search_keyword(spark: SparkSession, tables_dir: str, term: str = "from",
                    keys: bi.IndexKeys | None = None, store_dir: str | None = None) -> DataFrame:
-    """Documents of one term, via a stored blinded index and the term's token."""
+    """Documents of one term, via a stored blinded index and the term's token.
+
+    `store_dir` names an index that `store_index` made with the same `keys`; without it,
+    the corpus is indexed first. The same holds for the other searches.
+    """
     keys = keys or bi.IndexKeys.generate()
-    index, _ = _stored_index(spark, _postings(spark, tables_dir), keys,
-                             store_dir or work_path(spark, "blind_index"), cross_tags=False)
+    index, _ = _index(spark, tables_dir, keys, store_dir, cross_tags=False)
     return bi.search_keyword(index, bi.search_token(keys, term))
 
 
@@ -105,8 +116,7 @@ def search_all_keywords(spark: SparkSession, tables_dir: str, terms=("from", "wi
                         keys: bi.IndexKeys | None = None, store_dir: str | None = None) -> DataFrame:
     """Documents holding every term, via the blinded index and cross tags."""
     keys = keys or bi.IndexKeys.generate()
-    index, xtags = _stored_index(spark, _postings(spark, tables_dir), keys,
-                                 store_dir or work_path(spark, "blind_index"))
+    index, xtags = _index(spark, tables_dir, keys, store_dir)
     return conjunctive_search(index, xtags, keys, list(terms))
 
 
@@ -122,8 +132,7 @@ def search_boolean(spark: SparkSession, tables_dir: str, formula=EXAMPLE_FORMULA
                    keys: bi.IndexKeys | None = None, store_dir: str | None = None) -> DataFrame:
     """Documents satisfying an AND / OR / NOT formula, via the blinded index."""
     keys = keys or bi.IndexKeys.generate()
-    index, xtags = _stored_index(spark, _postings(spark, tables_dir), keys,
-                                 store_dir or work_path(spark, "blind_index"))
+    index, xtags = _index(spark, tables_dir, keys, store_dir)
     return bi.search_boolean(index, xtags, formula, lambda t: bi.search_token(keys, t),
                              lambda t: bi.cross_token(keys, t))
 
@@ -144,21 +153,21 @@ def _folder_postings(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def keyword_search_job(spark: SparkSession, corpus_dir: str, term: str, keys: bi.IndexKeys,
                        store_dir: str) -> DataFrame:
     """Index a corpus folder, store the index, answer one term from the store."""
-    index, _ = _stored_index(spark, _folder_postings(spark, corpus_dir), keys, store_dir, cross_tags=False)
+    index, _ = store_index(_folder_postings(spark, corpus_dir), keys, store_dir, cross_tags=False)
     return bi.search_keyword(index, bi.search_token(keys, term))
 
 
 def conjunctive_search_job(spark: SparkSession, corpus_dir: str, terms: list[str], keys: bi.IndexKeys,
                            store_dir: str) -> DataFrame:
     """Index a corpus folder with cross tags, store both, answer an AND search."""
-    index, xtags = _stored_index(spark, _folder_postings(spark, corpus_dir), keys, store_dir)
+    index, xtags = store_index(_folder_postings(spark, corpus_dir), keys, store_dir)
     return conjunctive_search(index, xtags, keys, terms)
 
 
 def boolean_search_job(spark: SparkSession, corpus_dir: str, formula, keys: bi.IndexKeys,
                        store_dir: str) -> DataFrame:
     """Index a corpus folder with cross tags, store both, answer a Boolean formula."""
-    index, xtags = _stored_index(spark, _folder_postings(spark, corpus_dir), keys, store_dir)
+    index, xtags = store_index(_folder_postings(spark, corpus_dir), keys, store_dir)
     return bi.search_boolean(index, xtags, formula, lambda t: bi.search_token(keys, t),
                              lambda t: bi.cross_token(keys, t))
 
