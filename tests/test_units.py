@@ -192,6 +192,17 @@ def test_range_codes_order_decode_and_exact_bounds(spark):
         assert hits == sorted(v for v in values if lo <= v <= hi), (lo, hi)
 
 
+def test_values_are_never_broadcast_to_a_large_range_key(spark, monkeypatch, capsys):
+    monkeypatch.setattr(oc, "KEY_ROWS_AT_HAND", 10)
+    rk = oc.build_range_key(spark, 0, 999, b"r" * 32)
+    # Spark takes the thousand values for a few bytes, as it does those of a well compressed file.
+    values = spark.range(1).select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(999))).alias("value"))
+    enc = oc.encode_values(values.withColumn("id", F.col("value")), rk, b"r" * 32, ["id"])
+    enc.explain()
+    assert "BroadcastHashJoin [bin" not in capsys.readouterr().out
+    assert oc.decode_values(enc, rk).where("id = value").count() == 1000
+
+
 def test_integer_tokens_set_aside_bad_tokens(spark):
     df = spark.createDataFrame([("p", 0, "1  -2 n/a 12.5 1e3 -- 99999999999999999999 7 ")],
                                "path string, line_no long, line string")
