@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from ferrodata.plans import conversion
+from ferrodata.session import table
 from ferrodata.sources import files
 
 
@@ -22,3 +27,18 @@ def test_large_csv_is_read_by_many_tasks(spark, scratch):
     assert len(rows) == len(got) == 5002
     assert all(got[i] == {"n": str(i), "name": f'x, "{i}"'} for i in range(5000))
     assert (got[5000], got[5001]) == ({"n": ""}, {"n": "7"})
+
+
+def _sources(df):
+    return {os.path.dirname(name.removeprefix("file://")) for name in df.inputFiles()}
+
+
+@pytest.mark.parametrize("chunk", [None, 1000])
+def test_json_arrays_are_returned_from_the_written_files(spark, sf001, scratch, chunk):
+    arrays = conversion.write_json_array(spark, sf001, f"{scratch}/out", chunk)
+    assert all(name.startswith(f"{scratch}/out/") for name in _sources(arrays))
+    readings = table(spark, sf001, "logger_readings")
+    assert arrays.agg(F.sum("n_records")).first()[0] == readings.count()
+    kept = arrays.select("file_name", "chunk_no", F.posexplode(F.from_json("json", "array<struct<row_no:long>>")))
+    numbers = [r[0] for r in kept.orderBy("file_name", "chunk_no", "pos").select("col.row_no").collect()]
+    assert numbers == [r[0] for r in readings.orderBy("file_name", "row_no").select("row_no").collect()]
