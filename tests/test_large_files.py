@@ -42,3 +42,15 @@ def test_json_arrays_are_returned_from_the_written_files(spark, sf001, scratch,
     kept = arrays.select("file_name", "chunk_no", F.posexplode(F.from_json("json", "array<struct<row_no:long>>")))
     numbers = [r[0] for r in kept.orderBy("file_name", "chunk_no", "pos").select("col.row_no").collect()]
     assert numbers == [r[0] for r in readings.orderBy("file_name", "row_no").select("row_no").collect()]
+
+
+def test_converted_run_files_are_returned_from_the_written_files(spark, sf001, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/1_20190304_0612_A_ALLOUTE.CSV", "w") as fh:
+        fh.write('row_no,gps_lat,gps_lon,note\n0,0,0,"a, b"\n1,,,\n')
+    docs = conversion.batch_convert_run_files(spark, f"{scratch}/in", table(spark, sf001, "track_points"), f"{scratch}/out")
+    assert all(name.startswith(f"{scratch}/out/") for name in _sources(docs))
+    row = docs.first()
+    assert row.n_records == 2 and not row.json.endswith("\n")
+    notes = docs.select(F.from_json("json", "array<struct<note:string>>")["note"]).first()[0]
+    assert notes == ["a, b", ""]
