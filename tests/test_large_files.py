@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ferrodata.plans import conversion
+from ferrodata.operators import blind_index as bi
+from ferrodata.plans import conversion, text
 from ferrodata.session import table
 from ferrodata.sources import files
 
@@ -54,3 +55,12 @@ def test_converted_run_files_are_returned_from_the_written_files(spark, sf001, s
     assert row.n_records == 2 and not row.json.endswith("\n")
     notes = docs.select(F.from_json("json", "array<struct<note:string>>")["note"]).first()[0]
     assert notes == ["a, b", ""]
+
+
+def test_corpus_folder_is_read_once_for_the_index(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/d1", "w") as fh:
+        fh.write("from with")
+    postings = text._folder_postings(spark, f"{scratch}/in")
+    assert f"{scratch}/in" not in _sources(postings)
+    assert sorted(map(tuple, postings.collect())) == [(bi.ALL_DOCUMENTS_TERM, "d1"), ("from", "d1"), ("with", "d1")]
