@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ferrodata.functions.ordered import running_sums
 from ferrodata.operators import matching
 from ferrodata.plans.telemetry import READINGS_ON_TRACK_SQL
-from ferrodata.session import maybe_broadcast, table
+from ferrodata.session import maybe_broadcast, table, work_path, write_and_read
 
 CHANNELS = {"rock": "rock", "bounce": "max_bounce", "latacc": "latacc"}
 
@@ -49,6 +49,8 @@ def km_drift(readings: DataFrame, survey: DataFrame) -> DataFrame:
     found = (_placed(readings, survey, ["recorded_track_km", "somat_time"])
              .where("on_track").withColumn("km", difference).where(F.col("km").isNotNull() & ~F.isnan("km"))
              .select("run", "file_name", "row_no", "somat_time", "km"))
+    # Matched once; the midpoints, ranks and sizes below all read the differences.
+    found = write_and_read(found, work_path(readings.sparkSession, "km_differences"))
     middle = found.groupBy("run").agg(((F.min("somat_time") + F.max("somat_time")) / 2).alias("middle"))
     half = F.when(F.col("somat_time") <= F.col("middle"), "early").otherwise("late")
     parts = (found.join(maybe_broadcast(middle), "run")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrodata.operators import blind_index as bi
-from ferrodata.plans import conversion, text
+from ferrodata.plans import condition, conversion, text
 from ferrodata.session import table
 from ferrodata.sources import files
 
@@ -64,3 +64,9 @@ def test_corpus_folder_is_read_once_for_the_index(spark, scratch):
     postings = text._folder_postings(spark, f"{scratch}/in")
     assert f"{scratch}/in" not in _sources(postings)
     assert sorted(map(tuple, postings.collect())) == [(bi.ALL_DOCUMENTS_TERM, "d1"), ("from", "d1"), ("with", "d1")]
+
+
+def test_readings_are_matched_once_for_the_drift(spark, sf001):
+    drift = condition.track_km_drift(spark, sf001)
+    # The survey is only needed for the match.
+    assert not any("track_points" in name for name in drift.inputFiles())
