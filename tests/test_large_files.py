@@ -70,3 +70,18 @@ def test_readings_are_matched_once_for_the_drift(spark, sf001):
     drift = condition.track_km_drift(spark, sf001)
     # The survey is only needed for the match.
     assert not any("track_points" in name for name in drift.inputFiles())
+
+
+def test_corpus_of_many_small_files_is_read_by_few_tasks(spark, scratch):
+    for i in range(600):
+        with open(f"{scratch}/d{i}", "w") as fh:
+            fh.write("" if i % 100 == 0 else f"text {i}")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        whole = files._whole_files(spark, scratch, None)
+        tasks = whole.rdd.getNumPartitions()
+        docs = {r.doc_id: r.text for r in files.scan_corpus(spark, scratch).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks <= 4 * spark.sparkContext.defaultParallelism < 594
+    assert docs == {f"d{i}": "" if i % 100 == 0 else f"text {i}" for i in range(600)}
