@@ -128,3 +128,13 @@ def test_stored_index_is_opened_and_rare_labels_reach_the_scan(spark, scratch):
     spans = sorted(map(tuple, spark.read.parquet(f"{scratch}/index").groupBy(F.input_file_name())
                        .agg(F.min(F.hex("label")), F.max(F.hex("label"))).select("min(hex(label))", "max(hex(label))").collect()))
     assert len(spans) > 1 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_search_jobs_store_their_postings_once(spark, tmp_path):
+    # Made-up documents; one is empty.
+    for name, words in (("a.txt", "from here from"), ("b.txt", "here"), ("c.txt", "")):
+        (tmp_path / name).write_text(words)
+    postings = text._folder_postings(spark, str(tmp_path))
+    assert sorted(map(tuple, postings.collect())) == [
+        (" ", "a.txt"), (" ", "b.txt"), (" ", "c.txt"), ("from", "a.txt"), ("here", "a.txt"), ("here", "b.txt")]
+    assert "Aggregate" not in postings._jdf.queryExecution().toString()
