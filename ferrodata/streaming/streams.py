@@ -139,7 +139,7 @@ def _batch_time(spark: SparkSession, marker_dir: str, batch_id: int) -> str:
     if marker:
         return marker[0]
     stamp = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H-%M-%S-%fZ")
-    spark.createDataFrame([(stamp,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.range(0, 1, 1, 1).select(F.lit(stamp).alias("value")).write.mode("overwrite").text(path)
     return stamp
 
 

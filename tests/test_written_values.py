@@ -138,3 +138,10 @@ def test_search_jobs_store_their_postings_once(spark, tmp_path):
     assert sorted(map(tuple, postings.collect())) == [
         (" ", "a.txt"), (" ", "b.txt"), (" ", "c.txt"), ("from", "a.txt"), ("here", "a.txt"), ("here", "b.txt")]
     assert "Aggregate" not in postings._jdf.queryExecution().toString()
+
+
+def test_a_batch_keeps_its_time_and_needs_no_python_for_it(spark, tmp_path, monkeypatch):
+    from ferrodata.streaming import streams
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    first = streams._batch_time(spark, str(tmp_path), 0)
+    assert first == streams._batch_time(spark, str(tmp_path), 0) != streams._batch_time(spark, str(tmp_path), 1)
